@@ -6,8 +6,8 @@ whole job.  The functions here split each key's rows into *chunks* given by a
 column that never decreases along the ordering (for example the hour of a
 timestamp).  The window runs per (key, chunk); a second, tiny window over one
 summary row per chunk stitches the chunks back together.  The result is
-exact for any chunk column that is monotone in the ordering; the chunk only
-changes how the work is spread.
+exact for any chunk column that is monotone in the ordering and never null;
+the chunk only changes how the work is spread.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ def time_chunk(ts: str | Column, unit: str = "hour") -> Column:
 
 
 def number_chunk(value: str | Column, width: int) -> Column:
-    """A chunk column from an integer ordering column: fixed-width buckets."""
+    """A chunk column from an integer ordering column: fixed-width buckets (integer division)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.floor(v / F.lit(width))
+    return (v.cast("bigint") / F.lit(width)).cast("bigint") if width != 1 else v.cast("bigint")
 
 
 def running_sum(df: DataFrame, key: str, order: Sequence[str | Column], value: str | Column,
@@ -101,3 +101,25 @@ def rank_within(df: DataFrame, group: str | Sequence[str], value: str, ascending
     if dense_name:
         out = out.withColumn(dense_name, F.dense_rank().over(w).cast("int"))
     return out
+
+
+def forward_fill(df: DataFrame, key: str, order: Sequence[str | Column], value: str, name: str,
+                 chunk: Column) -> DataFrame:
+    """Append, per key, the last non-null ``value`` at or before each row in ``order``.
+
+    This is the building block of as-of joins: put the versions and the
+    events in one frame, order them on a shared timeline and carry the latest
+    version forward onto every event.  No pairs of rows are formed.
+    """
+    oc = _order_cols(order)
+    d = df.withColumn(_CHUNK, chunk).withColumn("_sort", F.struct(*oc))
+    local = (Window.partitionBy(key, _CHUNK).orderBy(*oc)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    d = d.withColumn("_local", F.last(value, ignorenulls=True).over(local))
+    last_in_chunk = d.groupBy(key, _CHUNK).agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col("_sort"))).alias("_chunk_last"))
+    before = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_in_chunk.select(key, _CHUNK, F.last("_chunk_last", ignorenulls=True).over(before).alias("_carry"))
+    return (d.join(carry, [key, _CHUNK])
+            .withColumn(name, F.coalesce("_local", "_carry"))
+            .drop(_CHUNK, "_sort", "_local", "_carry"))
