@@ -163,3 +163,36 @@ def staff_age_flags_frame(staff: DataFrame, threshold: int = 30) -> DataFrame:
 
 
 STAFF_AGE_FLAGS_SQL = "SELECT *, age > 30 AS age_category FROM staff WHERE age IS NOT NULL"
+
+
+# Default product → family lookup for the till's gadget names.
+PRODUCT_FAMILIES = [
+    ("Speaker", "Audio"),
+    ("Router", "Networking"),
+    ("Camera", "Imaging"),
+    ("Printer", "Imaging"),
+    ("Keyboard", "Peripherals"),
+    ("Monitor", "Peripherals"),
+]
+
+
+def enrich_from_records(spark: SparkSession, base: str, records=None) -> DataFrame:
+    """Every till line with the family of its product from an in-memory lookup.
+
+    The lookup comes from the caller's memory, so its size is bounded by
+    construction and it is broadcast to the tasks.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from salesflow.sources.records import lookup_from_records
+    schema = StructType([StructField("product", StringType(), True), StructField("family", StringType(), True)])
+    lookup = lookup_from_records(spark, PRODUCT_FAMILIES if records is None else records, schema)
+    return read_table(spark, base, "receipts").join(F.broadcast(lookup), "product", "left").select(
+        "customer_id", "name", "city", "product", "price", "quantity", "sold_at", "source_file", "family")
+
+
+ENRICH_FROM_RECORDS_SQL = """
+SELECT r.*, f.family FROM receipts r LEFT JOIN (VALUES ('Speaker', 'Audio'), ('Router', 'Networking'),
+  ('Camera', 'Imaging'), ('Printer', 'Imaging'), ('Keyboard', 'Peripherals'), ('Monitor', 'Peripherals')) f(product, family)
+  ON r.product = f.product
+"""

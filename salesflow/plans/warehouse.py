@@ -266,14 +266,16 @@ def staff_hierarchy(spark: SparkSession, base: str) -> DataFrame:
 def expand_catalog_frame(catalog: DataFrame, variants: int = 10) -> DataFrame:
     """Expand a nested catalog into numbered product variants.
 
-    ``catalog`` has one row per category with ``cat_pos`` (its order) and
-    ``items``, the ordered array of item names.  Items are numbered from 0 in
-    catalog order; variant v of item i gets product_id i × variants + v + 1
-    and the name "<item> <product_id>".  The catalog is a small, fixed
-    structure: items are numbered with one ordered window over the items.
+    ``catalog`` has one row per category with ``items``, an array of
+    ``struct(pos, item)`` where ``pos`` orders the items across the whole
+    catalog.  Items are numbered from 0 in that order; variant v of item i
+    gets product_id i × variants + v + 1 and the name "<item> <product_id>".
+    The catalog is a small, fixed structure, so items are numbered with one
+    ordered window over the items.
     """
-    items = catalog.select("cat_pos", "category", F.posexplode("items").alias("item_pos", "item"))
-    items = items.withColumn("item_no", F.row_number().over(Window.orderBy("cat_pos", "item_pos")) - 1)
+    items = catalog.select("category", F.explode("items").alias("_it")).select(
+        "category", F.col("_it.pos").alias("pos"), F.col("_it.item").alias("item"))
+    items = items.withColumn("item_no", F.row_number().over(Window.orderBy("pos")) - 1)
     rows = items.select("item", "category", "item_no", F.explode(F.sequence(F.lit(0), F.lit(variants - 1))).alias("v"))
     pid = (F.col("item_no") * F.lit(variants) + F.col("v") + F.lit(1)).cast("bigint")
     return rows.select(pid.alias("product_id"), F.concat_ws(" ", "item", pid.cast("string")).alias("product_name"),
@@ -281,15 +283,16 @@ def expand_catalog_frame(catalog: DataFrame, variants: int = 10) -> DataFrame:
 
 
 def catalog_from_products(products: DataFrame) -> DataFrame:
-    """Nested catalog (category → ordered items) recovered from a product table."""
+    """Nested catalog (category → items in catalog order) recovered from a product table.
+
+    An item is a product name without its final number; its position is its
+    smallest product_id and its category that product's category, trimmed.
+    """
     items = products.select(F.regexp_replace("product_name", r" [0-9]+$", "").alias("item"),
                             "product_id", strip_blanks("category").alias("category"))
-    first = items.groupBy("item").agg(F.min("product_id").alias("first_id"),
+    first = items.groupBy("item").agg(F.min("product_id").alias("pos"),
                                       F.min_by("category", "product_id").alias("category"))
-    per_cat = first.groupBy("category").agg(
-        F.min("first_id").alias("cat_pos"),
-        F.transform(F.array_sort(F.collect_list(F.struct("first_id", "item"))), lambda s: s["item"]).alias("items"))
-    return per_cat
+    return first.groupBy("category").agg(F.array_sort(F.collect_list(F.struct("pos", "item"))).alias("items"))
 
 
 def expand_catalog(spark: SparkSession, base: str, variants: int = 10) -> DataFrame:
