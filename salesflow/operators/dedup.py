@@ -38,3 +38,21 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str], order: str | Column
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeats once."""
     return df.distinct()
+
+
+def top_distinct(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` distinct rows of ``df`` in ``order`` (a total order up to exact repeats).
+
+    Instead of de-duplicating the whole frame, the first m rows are taken
+    with a per-task top-m (no full shuffle) and de-duplicated; m doubles until
+    they hold n distinct rows or the frame is exhausted.  The first n distinct
+    rows overall are then exactly the first n distinct rows among them.
+    """
+    m = max(n, 1) * 2
+    while True:
+        head = df.orderBy(*order).limit(m)
+        distinct = head.distinct()
+        found, taken = distinct.count(), head.count()
+        if found >= n or taken < m:
+            return distinct.orderBy(*order).limit(n)
+        m *= 4

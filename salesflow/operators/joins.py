@@ -1,11 +1,12 @@
-"""Joins of order lines to dimensions.
+"""Joins of order lines to dimensions, and joins that survive hot keys.
 
 The product catalog has a fixed size, so it is broadcast explicitly.  The
-customer master grows with the business, so its join strategy is left to the
-planner: adaptive execution turns the join into a broadcast when the runtime
-size is small and splits the walk-in guest's oversized shuffle partition when
-it is not.  Where a report only needs per-customer attributes, order lines are
-first aggregated per customer so the hot key is reduced before any shuffle.
+customer master grows with the business, so it is joined by key; when one
+key carries a large share of the fact rows (the walk-in guest holds about a
+tenth of all order lines), ``skew_join`` splits those hot keys off: their
+few dimension rows are broadcast to the fact rows that need them, and only
+the remaining keys go through the shuffled join.  ``salted_join`` does the
+same for many-to-many joins, spreading a hot key's pairs over many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,58 @@ def bounded_lookup(dim: DataFrame) -> DataFrame:
     return F.broadcast(dim)
 
 
-def attach(fact: DataFrame, dim: DataFrame, key: str, how: str = "left", bounded: bool = False) -> DataFrame:
-    """Join a dimension whose ``key`` is unique onto fact rows, keeping the fact's row count for left joins."""
-    return fact.join(bounded_lookup(dim) if bounded else dim, key, how)
+def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """Key values holding at least ``share`` of the rows (nulls excluded).
+
+    At most 1/share values can qualify, so the list is bounded; the counts
+    are a map-side-combined aggregation over the key column alone.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.where(F.col(key).isNotNull()).count()
+    if total == 0:
+        return []
+    limit = int(1 / share) + 1
+    rows = counts.where(F.col("_n") >= F.lit(share * total)).orderBy(F.col("_n").desc()).limit(limit).collect()
+    return [r[0] for r in rows]
+
+
+def _is_hot(key: str, hot: list):
+    return F.coalesce(F.col(key).isin(hot), F.lit(False))
+
+
+def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left", share: float = 0.01,
+              hot: list | None = None) -> DataFrame:
+    """Join a dimension whose ``key`` is unique onto fact rows, splitting off hot keys.
+
+    Rows of the hot keys meet a broadcast of at most 1/share dimension rows;
+    all other rows use the planner's join.  The result equals
+    ``fact.join(dim, key, how)`` for inner and left joins.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_join supports inner and left joins")
+    hot = hot_keys(fact, key, share) if hot is None else hot
+    if not hot:
+        return fact.join(dim, key, how)
+    hot_dim = F.broadcast(dim.where(_is_hot(key, hot)))
+    hot_part = fact.where(_is_hot(key, hot)).join(hot_dim, key, how)
+    cold_part = fact.where(~_is_hot(key, hot)).join(dim.where(~_is_hot(key, hot)), key, how)
+    return hot_part.unionByName(cold_part)
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, salts: int = 32, share: float = 0.01,
+                hot: list | None = None) -> DataFrame:
+    """Inner many-to-many equi-join whose hot keys are spread over ``salts`` tasks.
+
+    For a hot key, each left row gets a salt from a hash of the row and the
+    right rows are copied once per salt, so the key's k_left × k_right pairs
+    are produced by ``salts`` tasks instead of one.  Other keys join as usual.
+    """
+    hot = hot_keys(left, key, share) if hot is None else hot
+    if not hot:
+        return left.join(right, key, "inner")
+    cold = left.where(~_is_hot(key, hot)).join(right.where(~_is_hot(key, hot)), key, "inner")
+    lh = left.where(_is_hot(key, hot)).withColumn(
+        "_salt", F.pmod(F.xxhash64(*left.columns, F.monotonically_increasing_id()), F.lit(salts)))
+    rh = right.where(_is_hot(key, hot)).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    warm = lh.join(rh, [key, "_salt"], "inner").drop("_salt")
+    return cold.unionByName(warm)

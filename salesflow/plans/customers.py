@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.text import collapse_spaces, lower_trimmed
 from salesflow.operators import changes as ch
+from salesflow.operators.joins import skew_join
 from salesflow.operators.keys import assign_keys
 from salesflow.operators.windows import forward_fill, time_chunk
 from salesflow.plans.order_reports import dedup_latest_orders
@@ -188,7 +189,7 @@ def fact_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
     products.write.mode("overwrite").parquet(f"{folder}/product_keys")
     products = spark.read.parquet(f"{folder}/product_keys")
     lines = dedup_latest_orders(spark, base)
-    fact = (lines.join(customers, "customer_id", "left").join(products, "product_id", "left")
+    fact = (skew_join(lines, customers, "customer_id", "left").join(products, "product_id", "left")
             .select("order_id", "customer_id", "product_id",
                     F.coalesce("customer_sk", F.lit(-1)).cast("bigint").alias("customer_sk"),
                     F.coalesce("product_sk", F.lit(-1)).cast("bigint").alias("product_sk"),

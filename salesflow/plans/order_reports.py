@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from salesflow.functions.dates import month_start, parse_ymd, utc_date
 from salesflow.functions.money import cents, money_sum
 from salesflow.functions.text import strip_blanks
-from salesflow.operators.dedup import latest_per_key
-from salesflow.operators.joins import bounded_lookup
+from salesflow.operators.dedup import latest_per_key, top_distinct
+from salesflow.operators.joins import bounded_lookup, skew_join
 from salesflow.operators.windows import neighbours, rank_within, running_sum, time_chunk
 from salesflow.sources.tables import read_table
 
@@ -50,12 +50,13 @@ def top_orders(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     """The ``n`` distinct order lines with the largest totals, ranked 1..n.
 
     Ties are broken by order_id and then ingested_at so the list repeats.
-    Spark plans ``orderBy(...).limit(n)`` as a per-task top-n followed by a
-    merge of n rows per task.
+    Rows equal in (order_id, ingested_at) are exact repeats, so the order is
+    total up to repeats and the top rows are found with per-task top-m
+    selections instead of de-duplicating the whole table.
     """
-    p = read_table(spark, base, "purchases").where(F.col("total_amount").isNotNull()).distinct()
+    p = read_table(spark, base, "purchases").where(F.col("total_amount").isNotNull())
     order = [F.col("total_amount").desc(), F.col("order_id").asc(), F.col("ingested_at").asc()]
-    top = p.orderBy(*order).limit(n)
+    top = top_distinct(p, order, n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "order_id", "customer_id", "total_amount", "ingested_at")
 
@@ -102,15 +103,15 @@ FROM purchases p JOIN products pr ON p.product_id = pr.product_id
 def order_lines_with_buyers(spark: SparkSession, base: str) -> DataFrame:
     """Every order line with its customer's name and city and its product's category and price.
 
-    Left joins keep all lines, the guest account's included.  The customer
-    master is joined by key with the planner choosing the strategy; adaptive
-    skew handling splits the guest account's partition.
+    Left joins keep all lines, the guest account's included.  Hot customer
+    ids (the guest account) meet a broadcast of their few master rows; the
+    other ids use the planner's shuffled join.
     """
     p = read_table(spark, base, "purchases").select("order_id", "customer_id", "product_id", "quantity",
                                                      "total_amount", "ingested_at")
     b = read_table(spark, base, "buyers").select("customer_id", "customer_name", "city")
     pr = read_table(spark, base, "products").select("product_id", "category", "price")
-    return (p.join(b, "customer_id", "left").join(bounded_lookup(pr), "product_id", "left")
+    return (skew_join(p, b, "customer_id", "left").join(bounded_lookup(pr), "product_id", "left")
             .select("order_id", "customer_id", "product_id", "quantity", "total_amount", "ingested_at",
                     "customer_name", "city", "category", "price"))
 

@@ -127,12 +127,16 @@ def sales_self_join(spark: SparkSession, base: str) -> DataFrame:
     """Join two copies of the till lines on customer number, full fan-out kept.
 
     The left copy carries the line total; the right copy's columns get the
-    suffix ``_right``.  Null numbers match nothing.
+    suffix ``_right``.  Null numbers match nothing.  A number held by many
+    lines is salted so its pairs are produced by many tasks.
     """
+    from salesflow.operators.joins import salted_join
     left = enriched_receipts(spark, base)
     right = read_table(spark, base, "receipts")
     right = right.select(*[F.col(c).alias(c if c == "customer_id" else f"{c}_right") for c in right.columns])
-    return left.join(right, "customer_id", "inner")
+    joined = salted_join(left, right, "customer_id")
+    return joined.select("customer_id", *[c for c in left.columns if c != "customer_id"],
+                         *[c for c in right.columns if c != "customer_id"])
 
 
 SALES_SELF_JOIN_SQL = """

@@ -108,3 +108,26 @@ def test_audit_and_atomic_publish(spark, sf001, tmp_path):
 def test_reconcile(spark, sf001):
     rows = e.city_revenue_reconcile(spark, sf001).collect()
     assert rows and all(r.matches for r in rows)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_incremental_jobs(spark, sf001, odd, which):
+    from salesflow.plans import increments
+    from salesflow.plans.order_reports import DEDUP_LATEST_ORDERS_SQL
+    base = sf001 if which == "sf0.01" else odd
+    con = duck_for(base)
+    assert_same_rows(increments.merge_order_corrections(spark, base, windows=3), con, DEDUP_LATEST_ORDERS_SQL)
+    assert_same_rows(increments.daily_incremental_load(spark, base, windows=3), con, increments.DAILY_INCREMENTAL_LOAD_SQL)
+
+
+def test_merge_any_order_and_twice(spark, odd, tmp_path):
+    from salesflow.plans import increments
+    from salesflow.plans.order_reports import DEDUP_LATEST_ORDERS_SQL
+    from salesflow.sources.tables import read_table
+    p = read_table(spark, odd, "purchases")
+    spans = increments.time_windows(p, "ingested_at", 3)
+    target, work = str(tmp_path / "t"), str(tmp_path / "w")
+    for start, end in [spans[2], spans[0], spans[0], spans[1]]:
+        increments.merge_batch(spark, p.where(increments.in_window("ingested_at", start, end)), target, work)
+    got = spark.read.parquet(target).select(*increments.ORDER_COLUMNS)
+    assert_same_rows(got, duck_for(odd), DEDUP_LATEST_ORDERS_SQL)
