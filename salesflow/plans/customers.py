@@ -217,3 +217,15 @@ def orders_with_buyer_as_of(spark: SparkSession, base: str, chunk_unit: str = "d
                           chunk=time_chunk("_t", chunk_unit))
     return filled.where(F.col("_src") == 1).select(
         "order_id", "customer_id", F.col("_t").alias("ingested_at"), F.col("_asof.city").alias("city_at_order"))
+
+
+ORDERS_WITH_BUYER_AS_OF_SQL = f"""
+WITH versions AS ({SCD_TYPE2_BUYERS_SQL}),
+latest AS (
+  SELECT * FROM (SELECT DISTINCT * FROM purchases) p
+  WHERE customer_id IS NOT NULL
+    AND ingested_at = (SELECT MAX(ingested_at) FROM purchases q WHERE q.order_id = p.order_id))
+SELECT l.order_id, l.customer_id, l.ingested_at, v.city AS city_at_order
+FROM latest l LEFT JOIN versions v ON l.customer_id = v.customer_id AND v.valid_from <= l.ingested_at
+     AND (v.valid_to IS NULL OR v.valid_to > l.ingested_at)
+"""

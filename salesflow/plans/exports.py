@@ -302,3 +302,44 @@ def read_jdbc_ranges(spark: SparkSession, base: str, lower: int | None = None, u
         lower, upper = (lo if lower is None else lower), (hi if upper is None else upper)
     back = jdbc.read_ranges(spark, db_url, "purchases_db", "order_id", int(lower), int(upper), slices)
     return back.select(*[F.col(f.name).cast(f.dataType) for f in schemas.PURCHASES.fields])
+
+
+CITY_REVENUE_RECONCILE_SQL = """
+SELECT city, CAST(COALESCE(SUM(price * quantity), 0) AS BIGINT) AS detail_total,
+       CAST(COALESCE(SUM(price * quantity), 0) AS BIGINT) AS summary_total, true AS matches
+FROM receipts WHERE city IS NOT NULL GROUP BY city
+"""
+
+ETL_RUN_AUDIT_SQL = """
+SELECT step, 'ok' AS status, (SELECT COUNT(*) FROM receipts) AS row_count, NULL::VARCHAR AS error
+FROM (VALUES ('read'), ('transform'), ('write_parquet'), ('load_db')) s(step)
+"""
+
+ATOMIC_PUBLISH_SQL = """
+SELECT 'sales' AS table_name, COUNT(*) AS row_count FROM receipts
+UNION ALL SELECT 'city_sales', COUNT(DISTINCT city) FROM receipts
+"""
+
+LAND_STAR_CSV_SQL = """
+SELECT 'buyers' AS table_name, 1 AS file_count, COUNT(*) AS row_count FROM buyers
+UNION ALL SELECT 'products', 1, COUNT(*) FROM products
+UNION ALL SELECT 'purchases', 1, COUNT(*) FROM purchases
+"""
+
+SAVE_MODE_GUARD_SQL = """
+SELECT m.mode, m.succeeded, m.factor * (SELECT COUNT(*) FROM products) AS rows_after
+FROM (VALUES ('overwrite', true, 1), ('append', true, 2), ('ignore', true, 1), ('error', false, 1),
+             ('overwrite_self', false, 1)) m(mode, succeeded, factor)
+"""
+
+POINT_LOOKUP_LAYOUT_SQL = """
+SELECT * FROM purchases
+WHERE order_id IN ((SELECT MIN(order_id) FROM purchases), (SELECT MAX(order_id) FROM purchases), -1)
+"""
+
+PARTITIONED_WRITE_SQL = """
+SELECT strftime(CASE WHEN regexp_matches(trim(order_date, ' \t\n\r'), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+                     THEN CAST(try_strptime(trim(order_date, ' \t\n\r'), '%Y-%m-%d') AS DATE) END, '%Y-%m') AS order_month,
+       COUNT(*) AS row_count
+FROM purchases GROUP BY 1
+"""

@@ -298,3 +298,25 @@ def catalog_from_products(products: DataFrame) -> DataFrame:
 def expand_catalog(spark: SparkSession, base: str, variants: int = 10) -> DataFrame:
     """Catalog expansion over the catalog recovered from the product table."""
     return expand_catalog_frame(catalog_from_products(read_table(spark, base, "products")), variants)
+
+
+STAFF_HIERARCHY_SQL = """
+WITH RECURSIVE s AS (
+  SELECT id, CASE WHEN manager_id IN (SELECT id FROM staff) THEN manager_id END AS up FROM staff),
+walk AS (
+  SELECT id, id AS root_id, 0 AS depth, [id] AS path FROM s WHERE up IS NULL
+  UNION ALL
+  SELECT s.id, w.root_id, w.depth + 1, list_append(w.path, s.id) FROM s JOIN walk w ON s.up = w.id)
+SELECT id, root_id, CAST(depth AS INTEGER) AS depth, path FROM walk
+"""
+
+EXPAND_CATALOG_SQL = """
+WITH items AS (
+  SELECT regexp_replace(product_name, ' [0-9]+$', '') AS item, MIN(product_id) AS pos,
+         arg_min(trim(category, ' \t\n\r'), product_id) AS category
+  FROM products GROUP BY 1),
+numbered AS (SELECT item, category, ROW_NUMBER() OVER (ORDER BY pos) - 1 AS item_no FROM items)
+SELECT CAST(item_no * 10 + v + 1 AS BIGINT) AS product_id, item || ' ' || CAST(item_no * 10 + v + 1 AS VARCHAR) AS product_name,
+       category
+FROM numbered, range(10) t(v)
+"""
