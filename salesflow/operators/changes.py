@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.operators.windows import neighbours, number_chunk
+from salesflow.operators.joins import hot_keys
+from salesflow.operators.windows import hot_only_chunk, neighbours, number_chunk
 
 ATTRIBUTES = ("customer_name", "email", "city", "country")
 KEY = "customer_id"
@@ -24,6 +25,12 @@ KEY = "customer_id"
 FIRST_CHUNK = -(2**63)
 
 
+def _chunk(hot: list, width: int):
+    """Snapshot row first; hot keys' changes in fixed-width ``seq`` buckets; other keys' changes in one chunk."""
+    changes_chunk = hot_only_chunk(hot, KEY, number_chunk("seq", width), 0)
+    return F.when(F.col("_src") == 1, changes_chunk).otherwise(F.lit(FIRST_CHUNK))
+
+
 def seq_chunk_width(changes: DataFrame, target_chunks: int = 4096) -> int:
     """A chunk width for ``seq`` that splits its range into about ``target_chunks`` pieces."""
     lo, hi = changes.agg(F.min("seq"), F.max("seq")).first()
@@ -101,16 +108,17 @@ def scd_type2(snapshot: DataFrame, changes: DataFrame, snapshot_from: str, attrs
     arrival order, so a late change rebuilds the history exactly.
     """
     width = seq_width or seq_chunk_width(changes)
+    hot = hot_keys(changes.select(KEY), KEY)
     start = _dt.datetime.fromisoformat(snapshot_from).replace(tzinfo=_dt.timezone.utc)
     hist = _history(snapshot, changes, attrs, F.timestamp_micros(F.lit(int(start.timestamp() * 1_000_000))),
                     keep_deletes=False)
-    chunk = F.when(F.col("_src") == 1, number_chunk("seq", width)).otherwise(F.lit(FIRST_CHUNK))
+    chunk = _chunk(hot, width)
     with_prev = neighbours(hist, KEY, ["_src", "seq"], ["_src", *attrs], chunk=chunk, want_next=False)
     same = F.lit(True)
     for a in attrs:
         same = same & F.col(a).eqNullSafe(F.col("prev_" + a))
     opens = with_prev.where(F.col("prev__src").isNull() | ~same).select(KEY, "_src", "seq", "changed_at", *attrs)
-    chunk = F.when(F.col("_src") == 1, number_chunk("seq", width)).otherwise(F.lit(FIRST_CHUNK))
+    chunk = _chunk(hot, width)
     versions = neighbours(opens, KEY, ["_src", "seq"], ["changed_at"], chunk=chunk, want_prev=False)
     return versions.select(KEY, F.col("changed_at").alias("valid_from"), F.col("next_changed_at").alias("valid_to"),
                            *attrs, F.col("next_changed_at").isNull().alias("is_current"))
@@ -120,8 +128,9 @@ def scd_type3(snapshot: DataFrame, changes: DataFrame, attr: str = "city",
               seq_width: int | None = None) -> DataFrame:
     """Current value of ``attr`` and the value before its last change, with that change's time."""
     width = seq_width or seq_chunk_width(changes)
+    hot = hot_keys(changes.select(KEY), KEY)
     hist = _history(snapshot, changes, [attr], F.lit(None).cast("timestamp"), keep_deletes=False)
-    chunk = F.when(F.col("_src") == 1, number_chunk("seq", width)).otherwise(F.lit(FIRST_CHUNK))
+    chunk = _chunk(hot, width)
     with_prev = neighbours(hist, KEY, ["_src", "seq"], ["_src", attr], chunk=chunk, want_next=False)
     order = F.struct("_src", "seq")
     current = with_prev.groupBy(KEY).agg(F.max_by(attr, order).alias("current_" + attr))

@@ -123,3 +123,14 @@ def forward_fill(df: DataFrame, key: str, order: Sequence[str | Column], value:
     return (d.join(carry, [key, _CHUNK])
             .withColumn(name, F.coalesce("_local", "_carry"))
             .drop(_CHUNK, "_sort", "_local", "_carry"))
+
+
+def hot_only_chunk(hot: list, key: str, fine: Column, cold_value) -> Column:
+    """Chunk only the hot keys: ``fine`` for them, one constant chunk for every other key.
+
+    Ordinary keys then run as one window each (one summary row per key);
+    only keys holding a large share of the rows are split.
+    """
+    if not hot:
+        return F.lit(cold_value)
+    return F.when(F.coalesce(F.col(key).isin(hot), F.lit(False)), fine).otherwise(F.lit(cold_value))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.text import collapse_spaces, lower_trimmed
 from salesflow.operators import changes as ch
-from salesflow.operators.joins import skew_join
+from salesflow.operators.joins import hot_keys, skew_join
 from salesflow.operators.keys import assign_keys
-from salesflow.operators.windows import forward_fill, time_chunk
+from salesflow.operators.windows import forward_fill, hot_only_chunk, time_chunk
 from salesflow.plans.order_reports import dedup_latest_orders
 from salesflow.sources.tables import read_table
 from salesflow.workspace import run_folder
@@ -213,8 +213,10 @@ def orders_with_buyer_as_of(spark: SparkSession, base: str, chunk_unit: str = "d
              .select("customer_id", F.col("ingested_at").alias("_t"), F.lit(1).alias("_src"), "order_id",
                      F.lit(None).cast("struct<city:string>").alias("_version")))
     timeline = versions.unionByName(lines)
-    filled = forward_fill(timeline, "customer_id", ["_t", "_src", "order_id"], "_version", "_asof",
-                          chunk=time_chunk("_t", chunk_unit))
+    import datetime as dt
+    hot = hot_keys(read_table(spark, base, "purchases").select("customer_id"), "customer_id")
+    chunk = hot_only_chunk(hot, "customer_id", time_chunk("_t", chunk_unit), dt.datetime(1970, 1, 1))
+    filled = forward_fill(timeline, "customer_id", ["_t", "_src", "order_id"], "_version", "_asof", chunk=chunk)
     return filled.where(F.col("_src") == 1).select(
         "order_id", "customer_id", F.col("_t").alias("ingested_at"), F.col("_asof.city").alias("city_at_order"))
 

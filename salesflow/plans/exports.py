@@ -23,6 +23,9 @@ from salesflow.sources.tables import read_table
 from salesflow.workspace import run_folder, shared_root
 
 DEFAULT_DB = "salesflow"
+# Upper bound on rows per written file for the layout jobs, so a large range or month is split
+# into several files (each still sorted and contiguous).
+MAX_RECORDS_PER_FILE = 5_000_000
 
 AUDIT_SCHEMA = StructType([
     StructField("step", StringType()), StructField("status", StringType()),
@@ -214,7 +217,10 @@ def partitioned_write(spark: SparkSession, base: str, out: str | None = None) ->
     """Order lines written in one folder per order month; row count per partition read back."""
     out = out or run_folder(spark, "partitioned_write")
     p = read_table(spark, base, "purchases").withColumn("order_month", order_month("order_date"))
-    files.write(p.repartition("order_month"), out, "parquet", partition_by=["order_month"])
+    # Range partitioning on (month, landing time) keeps each task to one or two month folders while a
+    # large month is still written by many tasks.
+    files.write(p.repartitionByRange("order_month", "ingested_at"), out, "parquet", partition_by=["order_month"],
+                options={"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)})
     back = spark.read.parquet(out)
     return back.groupBy("order_month").agg(F.count(F.lit(1)).alias("row_count"))
 
@@ -239,9 +245,10 @@ def point_lookup_layout(spark: SparkSession, base: str, order_ids: list[int] | N
     """
     out = out or run_folder(spark, "point_lookup_layout")
     p = read_table(spark, base, "purchases")
-    layout = p.repartitionByRange(max(1, spark.sparkContext.defaultParallelism), "order_id").sortWithinPartitions("order_id")
+    layout = p.repartitionByRange("order_id").sortWithinPartitions("order_id")
     files.write(layout, out, "parquet", options={"parquet.bloom.filter.enabled#order_id": "true",
-                                                  "parquet.bloom.filter.expected.ndv#order_id": "1000000"})
+                                                  "parquet.bloom.filter.expected.ndv#order_id": "1000000",
+                                                  "maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)})
     if order_ids is None:
         lo, hi = p.agg(F.min("order_id"), F.max("order_id")).first()
         order_ids = [lo, hi, -1]

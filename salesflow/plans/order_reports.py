@@ -17,8 +17,8 @@ from salesflow.functions.dates import month_start, parse_ymd, utc_date
 from salesflow.functions.money import cents, money_sum
 from salesflow.functions.text import strip_blanks
 from salesflow.operators.dedup import latest_per_key, top_distinct
-from salesflow.operators.joins import bounded_lookup, skew_join
-from salesflow.operators.windows import neighbours, rank_within, running_sum, time_chunk
+from salesflow.operators.joins import bounded_lookup, hot_keys, skew_join
+from salesflow.operators.windows import hot_only_chunk, neighbours, rank_within, running_sum, time_chunk
 from salesflow.sources.tables import read_table
 
 # SQL shared by the reference queries below: the latest landed version of each order line.
@@ -272,16 +272,25 @@ SELECT * FROM r WHERE rank <= 3
 """
 
 
+def _customer_chunk(spark: SparkSession, base: str, unit: str):
+    """Chunk column for per-customer ordered work: hot customers split by landing ``unit``."""
+    import datetime as dt
+    hot = hot_keys(read_table(spark, base, "purchases").select("customer_id"), "customer_id")
+    return hot_only_chunk(hot, "customer_id", time_chunk("ingested_at", unit), dt.datetime(1970, 1, 1))
+
+
 def running_customer_spend(spark: SparkSession, base: str, chunk_unit: str = "hour") -> DataFrame:
     """Running total of each customer's spend over their order lines in landing order.
 
-    Computed per (customer, hour of landing) and stitched with per-hour
-    offsets, so the guest account is spread over many tasks.
+    Customers holding a large share of the lines (the guest account) are
+    computed per (customer, hour of landing) and stitched with per-hour
+    offsets, so they are spread over many tasks; the others run as one
+    window each.
     """
     lines = (dedup_latest_orders(spark, base).where(F.col("customer_id").isNotNull())
              .select("customer_id", "order_id", "ingested_at", cents("total_amount").alias("amount")))
     return running_sum(lines, "customer_id", ["ingested_at", "order_id"], "amount", "running_total",
-                       chunk=time_chunk("ingested_at", chunk_unit))
+                       chunk=_customer_chunk(spark, base, chunk_unit))
 
 
 RUNNING_CUSTOMER_SPEND_SQL = f"""
@@ -299,7 +308,7 @@ def previous_next_order(spark: SparkSession, base: str, chunk_unit: str = "hour"
     lines = (dedup_latest_orders(spark, base).where(F.col("customer_id").isNotNull())
              .select("customer_id", "order_id", "ingested_at"))
     out = neighbours(lines, "customer_id", ["ingested_at", "order_id"], ["order_id"],
-                     chunk=time_chunk("ingested_at", chunk_unit))
+                     chunk=_customer_chunk(spark, base, chunk_unit))
     return out.select("customer_id", "order_id", F.col("prev_order_id"), F.col("next_order_id"))
 
 
@@ -310,3 +319,40 @@ SELECT customer_id, order_id,
        LEAD(order_id) OVER (PARTITION BY customer_id ORDER BY ingested_at, order_id) AS next_order_id
 FROM latest WHERE customer_id IS NOT NULL
 """
+
+
+def customer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Customers of each first-order month still ordering in each later month.
+
+    Over latest order versions with a customer and a valid order date, a
+    customer's cohort is the month of their first order.  For every cohort
+    and every month in which some of its customers ordered: the number of
+    those customers, the months since the cohort month and the cohort size.
+    Lines are first reduced to distinct (customer, month) pairs, so the guest
+    account contributes at most one row per month.
+    """
+    lines = dedup_latest_orders(spark, base).where(F.col("customer_id").isNotNull())
+    active = (lines.select("customer_id", month_start(parse_ymd("order_date")).alias("activity_month"))
+              .where(F.col("activity_month").isNotNull()).distinct())
+    cohorts = active.groupBy("customer_id").agg(F.min("activity_month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    counts = (active.join(cohorts, "customer_id").groupBy("cohort_month", "activity_month")
+              .agg(F.count(F.lit(1)).alias("customers")))
+    return (counts.join(sizes, "cohort_month")
+            .select("cohort_month", "activity_month",
+                    F.months_between("activity_month", "cohort_month").cast("int").alias("months_since"),
+                    "customers", "cohort_size"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {LATEST_ORDERS_CTE},
+a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', {SQL_ORDER_DAY}) AS DATE) AS activity_month
+      FROM latest WHERE customer_id IS NOT NULL),
+b AS (SELECT * FROM a WHERE activity_month IS NOT NULL),
+c AS (SELECT customer_id, MIN(activity_month) AS cohort_month FROM b GROUP BY customer_id),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT c.cohort_month, b.activity_month, CAST(date_diff('month', c.cohort_month, b.activity_month) AS INTEGER) AS months_since,
+       COUNT(*) AS customers, s.cohort_size
+FROM b JOIN c USING (customer_id) JOIN s USING (cohort_month)
+GROUP BY c.cohort_month, b.activity_month, s.cohort_size
+"""

@@ -142,3 +142,22 @@ def test_as_of_city_matches_brute_force(spark, sf001):
             if v.valid_from <= r.ingested_at and (v.valid_to is None or v.valid_to > r.ingested_at):
                 want = v.city
         assert r.city_at_order == want
+
+
+def test_fact_surrogate_keys_against_key_map(spark, sf001):
+    con = duck_for(sf001)
+    fact = {r.order_id: r for r in customers.fact_surrogate_keys(spark, sf001).collect()}
+    latest = {r[0]: r for r in con.execute(
+        "SELECT order_id, customer_id, product_id FROM (" + __import__(
+            "salesflow.plans.order_reports", fromlist=["x"]).DEDUP_LATEST_ORDERS_SQL + ")").fetchall()}
+    assert set(fact) == set(latest)
+    buyer_ids = {i for (i,) in con.execute(
+        "SELECT customer_id FROM buyers UNION SELECT customer_id FROM buyer_changes").fetchall()}
+    product_ids = {i for (i,) in con.execute("SELECT product_id FROM products").fetchall()}
+    sk_of = {}
+    for oid, r in fact.items():
+        assert (r.customer_sk == -1) == (r.customer_id is None or r.customer_id not in buyer_ids)
+        assert (r.product_sk == -1) == (r.product_id is None or r.product_id not in product_ids)
+        if r.customer_sk != -1:
+            assert sk_of.setdefault(r.customer_id, r.customer_sk) == r.customer_sk
+    assert len(set(sk_of.values())) == len(sk_of)

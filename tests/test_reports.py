@@ -35,6 +35,7 @@ CASES = [
     (o.top_products_per_category, o.TOP_PRODUCTS_PER_CATEGORY_SQL),
     (o.running_customer_spend, o.RUNNING_CUSTOMER_SPEND_SQL),
     (o.previous_next_order, o.PREVIOUS_NEXT_ORDER_SQL),
+    (o.customer_cohort_retention, o.CUSTOMER_COHORT_RETENTION_SQL),
 ]
 
 
