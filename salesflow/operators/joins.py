@@ -21,18 +21,20 @@ def bounded_lookup(dim: DataFrame) -> DataFrame:
 
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
-    """Key values holding at least ``share`` of the rows (nulls excluded).
+    """Key values holding about ``share`` of the rows or more (nulls excluded).
 
-    At most 1/share values can qualify, so the list is bounded; the counts
-    are a map-side-combined aggregation over the key column alone.
+    One aggregation pass: a frequent-items sketch (fixed size per task,
+    merged map-side) finds the heaviest keys and their estimated counts, and
+    the same pass counts the rows.  At most about 1/share values qualify, so
+    the list is bounded.  Which keys are called hot only changes how work is
+    split, never the result.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.where(F.col(key).isNotNull()).count()
-    if total == 0:
+    k = int(2 / share) + 1
+    row = df.agg(F.expr(f"approx_top_k({key}, {k}, {max(4 * k, 1024)})").alias("_top"),
+                 F.count(key).alias("_n")).first()
+    if row is None or not row["_n"]:
         return []
-    limit = int(1 / share) + 1
-    rows = counts.where(F.col("_n") >= F.lit(share * total)).orderBy(F.col("_n").desc()).limit(limit).collect()
-    return [r[0] for r in rows]
+    return [t["item"] for t in row["_top"] if t["count"] >= share * row["_n"]]
 
 
 def _is_hot(key: str, hot: list):

@@ -131,14 +131,17 @@ def checked_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Failure count per rule; valid rows and rejects (with failed rule names) are written."""
+    """Failure count per rule; valid rows and rejects (with failed rule names) are written.
+
+    One write splits the checked rows into ``status=valid`` and
+    ``status=rejected`` folders; the counts are computed from the written copy.
+    """
     folder = run_folder(spark, "validate_rows")
     checked = checked_orders(spark, base)
-    checked.write.mode("overwrite").parquet(f"{folder}/checked")
-    checked = spark.read.parquet(f"{folder}/checked")
-    checked.where(F.size("failed_rules") == 0).drop("failed_rules").write.mode("overwrite").parquet(f"{folder}/valid")
-    checked.where(F.size("failed_rules") > 0).write.mode("overwrite").parquet(f"{folder}/rejects")
-    return failure_counts(checked, list(ORDER_RULES))
+    status = F.when(F.size("failed_rules") == 0, F.lit("valid")).otherwise(F.lit("rejected"))
+    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{folder}/checked")
+    written = spark.read.parquet(f"{folder}/checked")
+    return failure_counts(written.where(F.col("status") == "rejected"), list(ORDER_RULES))
 
 
 VALIDATE_ROWS_SQL = f"""
