@@ -1,8 +1,10 @@
 """Batch ETL and export jobs: file formats, layouts, databases and run audits.
 
-Every job writes under a fresh folder of the shared workspace (or a folder
-the caller names) and returns what it wrote, read back, so the caller can
-check the copy rather than the frame that produced it.
+Every job writes under a fresh folder it makes for the run (inside the
+shared workspace, or inside a parent folder the caller names) and returns
+what it wrote, read back, so the caller can check the copy rather than the
+frame that produced it.  "Replacing earlier output" is the overwrite save
+mode of each write; the jobs never point it at a folder they did not make.
 """
 
 from __future__ import annotations
@@ -52,7 +54,7 @@ def city_sales_run(spark: SparkSession, base: str, out: str | None = None, db_ur
     time, to the persistent audit table; a failed step stops the run and
     raises ``StepFailed`` after its audit row is recorded.
     """
-    out = out or run_folder(spark, "city_sales_etl")
+    out = run_folder(spark, "city_sales_etl", out)
     db_url = db_url or jdbc.derby_url(DEFAULT_DB)
     audit_path = audit_path or f"{shared_root(spark)}/audit/etl_runs"
     run_id, started = uuid.uuid4().hex, dt.datetime.now(dt.timezone.utc)
@@ -123,7 +125,7 @@ def city_revenue_reconcile(spark: SparkSession, base: str) -> DataFrame:
 
 def enriched_sales_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Till lines with line totals, exported as Parquet, JSON lines and CSV; returns the rows."""
-    out = out or run_folder(spark, "enriched_sales_export")
+    out = run_folder(spark, "enriched_sales_export", out)
     enriched = enriched_receipts(spark, base)
     files.write(enriched, f"{out}/parquet", "parquet")
     copy = spark.read.parquet(f"{out}/parquet")
@@ -142,7 +144,7 @@ def land_star_csv(spark: SparkSession, base: str, out: str | None = None) -> Dat
     and conversion before it stays parallel (``repartition(1)`` adds an
     exchange, so upstream stages keep their partitions).
     """
-    out = out or run_folder(spark, "land_star_csv")
+    out = run_folder(spark, "land_star_csv", out)
     parts = []
     for name, schema in (("buyers", schemas.BUYERS), ("products", schemas.PRODUCTS),
                          ("purchases", schemas.PURCHASES)):
@@ -157,42 +159,42 @@ def land_star_csv(spark: SparkSession, base: str, out: str | None = None) -> Dat
 
 def staff_age_flags(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Staff with an age, flagged when older than 30, written as Parquet and read back."""
-    out = out or run_folder(spark, "staff_age_flags")
+    out = run_folder(spark, "staff_age_flags", out)
     files.write(staff_age_flags_frame(read_table(spark, base, "staff")), out, "parquet")
     return spark.read.parquet(out)
 
 
 def csv_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Customers written as lossless CSV and read back with their declared schema."""
-    out = out or run_folder(spark, "csv_roundtrip")
+    out = run_folder(spark, "csv_roundtrip", out)
     files.write_csv(read_table(spark, base, "buyers"), out)
     return files.read_csv(spark, out, schemas.BUYERS)
 
 
 def parquet_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Order lines written as Parquet (replacing earlier output) and read back."""
-    out = out or run_folder(spark, "parquet_roundtrip")
+    out = run_folder(spark, "parquet_roundtrip", out)
     files.write(read_table(spark, base, "purchases"), out, "parquet")
     return spark.read.parquet(out)
 
 
 def orc_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Staff written as ORC and read back."""
-    out = out or run_folder(spark, "orc_roundtrip")
+    out = run_folder(spark, "orc_roundtrip", out)
     files.write(read_table(spark, base, "staff"), out, "orc")
     return spark.read.orc(out)
 
 
 def json_lines_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Till lines written as JSON lines and read back with their declared schema."""
-    out = out or run_folder(spark, "json_lines_roundtrip")
+    out = run_folder(spark, "json_lines_roundtrip", out)
     files.write_json_lines(read_table(spark, base, "receipts"), out)
     return files.read_json_lines(spark, out, schemas.RECEIPTS)
 
 
 def json_array_export(spark: SparkSession, base: str, max_records: int = 10_000, out: str | None = None) -> DataFrame:
     """Customers exported as files that are each one JSON array of at most ``max_records`` records."""
-    out = out or run_folder(spark, "json_array_export")
+    out = run_folder(spark, "json_array_export", out)
     files.write_json_arrays(read_table(spark, base, "buyers"), out, max_records)
     return read_json_arrays(spark, out, schemas.BUYERS)
 
@@ -204,7 +206,7 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def compacted_write(spark: SparkSession, base: str, k: int = 1, out: str | None = None) -> DataFrame:
     """Write till lines as exactly ``k`` CSV files (fewer only with fewer rows); rows per file."""
-    out = out or run_folder(spark, "compacted_write")
+    out = run_folder(spark, "compacted_write", out)
     files.write_csv(read_table(spark, base, "receipts").repartition(k), out)
     return files.file_row_counts(spark, files.read_csv(spark, out, schemas.RECEIPTS))
 
@@ -215,7 +217,7 @@ def order_month(order_date) -> F.Column:
 
 def partitioned_write(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Order lines written in one folder per order month; row count per partition read back."""
-    out = out or run_folder(spark, "partitioned_write")
+    out = run_folder(spark, "partitioned_write", out)
     p = read_table(spark, base, "purchases").withColumn("order_month", order_month("order_date"))
     # Range partitioning on (month, landing time) keeps each task to one or two month folders while a
     # large month is still written by many tasks.
@@ -227,7 +229,7 @@ def partitioned_write(spark: SparkSession, base: str, out: str | None = None) ->
 
 def clustered_write(spark: SparkSession, base: str, file_count: int = 8, out: str | None = None) -> DataFrame:
     """Order lines in ``file_count`` Parquet files of contiguous, sorted landing-time ranges."""
-    out = out or run_folder(spark, "clustered_write")
+    out = run_folder(spark, "clustered_write", out)
     p = read_table(spark, base, "purchases")
     files.write(p.repartitionByRange(file_count, "ingested_at").sortWithinPartitions("ingested_at"), out, "parquet")
     back = spark.read.parquet(out)
@@ -243,7 +245,7 @@ def point_lookup_layout(spark: SparkSession, base: str, order_ids: list[int] | N
     Without a list, the smallest and largest order id are looked up together
     with an id that does not exist.
     """
-    out = out or run_folder(spark, "point_lookup_layout")
+    out = run_folder(spark, "point_lookup_layout", out)
     p = read_table(spark, base, "purchases")
     layout = p.repartitionByRange("order_id").sortWithinPartitions("order_id")
     files.write(layout, out, "parquet", options={"parquet.bloom.filter.enabled#order_id": "true",
@@ -260,7 +262,7 @@ SAVE_MODES = ("overwrite", "append", "ignore", "error", "overwrite_self")
 
 def save_mode_guard(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """What each save mode does to a folder already holding the products table."""
-    out = out or run_folder(spark, "save_mode_guard")
+    out = run_folder(spark, "save_mode_guard", out)
     products = read_table(spark, base, "products")
     rows = []
     for mode in SAVE_MODES:

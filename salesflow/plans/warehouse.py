@@ -161,18 +161,21 @@ SELECT * FROM (
 """
 
 
-def layered_star_build(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+def layered_star_build(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Raw → staging → validated fact with stable dimension keys → revenue report.
 
-    Writes, under ``root``: raw copies, cleaned staging tables, a reject
-    table with reasons, buyer and product dimensions with surrogate keys
-    (kept from an earlier run in the same root), the order fact and the
-    report.  Returns the report.
+    Each run writes, in a fresh run folder: raw copies, cleaned staging
+    tables, a reject table with reasons, buyer and product dimensions, the
+    order fact and the report.  The surrogate key maps live in the
+    ``warehouse`` folder as numbered versions; a run extends the newest
+    version into a new one, so keys never change between runs.  Returns the
+    report.
     """
-    root = root or run_folder(spark, "layered_star_build")
+    root = run_folder(spark, "layered_star_build", warehouse and f"{warehouse.rstrip('/')}/runs")
+    keys_home = f"{warehouse.rstrip('/')}/dims" if warehouse else f"{root}/dims"
 
     def land(df: DataFrame, path: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{root}/{path}")
+        df.write.mode("errorifexists").parquet(f"{root}/{path}")
         return spark.read.parquet(f"{root}/{path}")
 
     raw = {t: land(read_table(spark, base, t), f"raw/{t}") for t in ("purchases", "buyers", "products")}
@@ -187,13 +190,17 @@ def layered_star_build(spark: SparkSession, base: str, root: str | None = None)
     accepted = checked.where(F.size("reasons") == 0).drop("reasons")
 
     def dimension(stage: DataFrame, natural: str, surrogate: str, name: str) -> DataFrame:
-        previous = None
+        home = f"{keys_home}/{name}_keys"
         try:
-            previous = spark.read.parquet(f"{root}/dims/{name}_keys")
-            previous = land(previous, f"dims/{name}_keys_previous")
+            versions = spark.read.parquet(home)
+            newest = versions.agg(F.max("version")).first()[0]
         except Exception:
-            previous = None
-        keys = land(assign_keys(previous, stage, natural, surrogate), f"dims/{name}_keys")
+            versions, newest = None, None
+        previous = None if newest is None else versions.where(F.col("version") == newest).drop("version")
+        keys = assign_keys(previous, stage, natural, surrogate)
+        version = 1 if newest is None else newest + 1
+        keys.write.mode("errorifexists").parquet(f"{home}/version={version}")
+        keys = spark.read.parquet(f"{home}/version={version}")
         return land(keys.join(stage, natural), f"dims/{name}")
 
     dim_buyer = dimension(buyers, "customer_id", "customer_sk", "buyer")

@@ -35,6 +35,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared root."""
+def run_folder(spark: SparkSession, job: str, parent: str | None = None) -> str:
+    """A fresh folder for one run of ``job``: under ``parent`` when given, else under the shared root.
+
+    Jobs write only inside folders made this way, so they never replace
+    files that a caller or an earlier run put somewhere.
+    """
+    if parent:
+        return f"{parent.rstrip('/')}/{job}-{uuid.uuid4().hex}"
     return f"{shared_root(spark)}/runs/{job}/{uuid.uuid4().hex}"

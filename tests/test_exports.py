@@ -38,8 +38,10 @@ def test_round_trips(spark, sf001, odd, which, query, sql):
 def test_export_copies_equal(spark, odd, tmp_path):
     from salesflow import schemas
     from salesflow.sinks import files
-    out = str(tmp_path / "export")
-    rows = spark_rows(e.enriched_sales_export(spark, odd, out=out))
+    parent = str(tmp_path / "export")
+    rows = spark_rows(e.enriched_sales_export(spark, odd, out=parent))
+    (run,) = os.listdir(parent)
+    out = os.path.join(parent, run)
     assert sorted(spark_rows(spark.read.parquet(f"{out}/parquet")), key=repr) == sorted(rows, key=repr)
     assert sorted(spark_rows(files.read_json_lines(spark, f"{out}/json", e.ENRICHED_SCHEMA)), key=repr) == sorted(rows, key=repr)
     assert sorted(spark_rows(files.read_csv(spark, f"{out}/csv", e.ENRICHED_SCHEMA)), key=repr) == sorted(rows, key=repr)

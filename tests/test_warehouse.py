@@ -29,3 +29,13 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, odd, which, query, sql):
     base = sf001 if which == "sf0.01" else odd
     assert_same_rows(query(spark, base), duck_for(base), sql)
+
+
+def test_layered_build_keeps_keys_between_runs(spark, sf001, tmp_path):
+    wh = str(tmp_path / "warehouse")
+    first = w.layered_star_build(spark, sf001, warehouse=wh)
+    second = w.layered_star_build(spark, sf001, warehouse=wh)
+    assert sorted(map(tuple, first.collect()), key=repr) == sorted(map(tuple, second.collect()), key=repr)
+    v1 = dict(spark.read.parquet(f"{wh}/dims/buyer_keys/version=1").select("customer_id", "customer_sk").collect())
+    v2 = dict(spark.read.parquet(f"{wh}/dims/buyer_keys/version=2").select("customer_id", "customer_sk").collect())
+    assert v1 == v2
