@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -72,14 +71,3 @@ class VersionedTable:
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
-
-
-def read_batches(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """Rows of all batch folders under ``root`` (only those with id < ``before`` when given)."""
-    try:
-        df = spark.read.parquet(root)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    if before is not None:
-        df = df.where(F.col("batch") < F.lit(before))
-    return df.select(*[f.name for f in schema.fields])

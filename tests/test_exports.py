@@ -36,7 +36,6 @@ def test_round_trips(spark, sf001, odd, which, query, sql):
 
 
 def test_export_copies_equal(spark, odd, tmp_path):
-    from salesflow import schemas
     from salesflow.sinks import files
     parent = str(tmp_path / "export")
     rows = spark_rows(e.enriched_sales_export(spark, odd, out=parent))

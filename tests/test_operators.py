@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import parse_ymd, utc_date, ymd_text
