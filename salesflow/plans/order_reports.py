@@ -356,3 +356,27 @@ SELECT c.cohort_month, b.activity_month, CAST(date_diff('month', c.cohort_month,
 FROM b JOIN c USING (customer_id) JOIN s USING (cohort_month)
 GROUP BY c.cohort_month, b.activity_month, s.cohort_size
 """
+
+
+def basket_size_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """How many customer-day baskets hold 1, 2, 3, ... distinct products.
+
+    Over latest order versions with a customer and a valid order date, a
+    basket is one customer's lines on one order day.  Distinct
+    (customer, day, product) triples are formed first with a map-side
+    combined aggregation, so the guest account's many lines shrink early.
+    """
+    lines = dedup_latest_orders(spark, base).where(F.col("customer_id").isNotNull())
+    triples = (lines.select("customer_id", parse_ymd("order_date").alias("order_day"), "product_id")
+               .where(F.col("order_day").isNotNull()).distinct())
+    baskets = triples.groupBy("customer_id", "order_day").agg(F.count("product_id").alias("basket_size"))
+    return baskets.groupBy("basket_size").agg(F.count(F.lit(1)).alias("baskets"))
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH {LATEST_ORDERS_CTE},
+t AS (SELECT DISTINCT customer_id, {SQL_ORDER_DAY} AS order_day, product_id FROM latest WHERE customer_id IS NOT NULL),
+b AS (SELECT customer_id, order_day, COUNT(product_id) AS basket_size FROM t WHERE order_day IS NOT NULL
+      GROUP BY customer_id, order_day)
+SELECT basket_size, COUNT(*) AS baskets FROM b GROUP BY basket_size
+"""

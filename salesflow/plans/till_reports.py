@@ -200,3 +200,33 @@ SELECT r.*, f.family FROM receipts r LEFT JOIN (VALUES ('Speaker', 'Audio'), ('R
   ('Camera', 'Imaging'), ('Printer', 'Imaging'), ('Keyboard', 'Peripherals'), ('Monitor', 'Peripherals')) f(product, family)
   ON r.product = f.product
 """
+
+
+def city_revenue_by_landing_day(spark: SparkSession, base: str) -> DataFrame:
+    """Till revenue per landing day (from the export file name) and city, with late lines counted.
+
+    The landing day is the ``drop/<day>/...`` part of ``source_file``; a line
+    is late when its UTC sale date is before that day.  Null cities are left
+    out; lines without a total add 0.  Lets each daily drop be reconciled.
+    """
+    from salesflow.functions.dates import parse_ymd, utc_date
+    r = read_table(spark, base, "receipts").where(F.col("city").isNotNull())
+    day = parse_ymd(F.regexp_extract("source_file", r"^drop/([^/]+)/", 1))
+    r = r.select("city", day.alias("landing_day"), utc_date("sold_at").alias("sale_day"),
+                 line_total().alias("amount"))
+    return r.groupBy("landing_day", "city").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("total_amount"),
+        F.count(F.when(F.col("sale_day") < F.col("landing_day"), True)).alias("late_lines"))
+
+
+CITY_REVENUE_BY_LANDING_DAY_SQL = """
+WITH r AS (
+  SELECT city, CASE WHEN regexp_matches(regexp_extract(source_file, '^drop/([^/]+)/', 1), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+                    THEN CAST(try_strptime(regexp_extract(source_file, '^drop/([^/]+)/', 1), '%Y-%m-%d') AS DATE) END AS landing_day,
+         CAST(sold_at AT TIME ZONE 'UTC' AS DATE) AS sale_day, price * quantity AS amount
+  FROM receipts WHERE city IS NOT NULL)
+SELECT landing_day, city, COUNT(*) AS lines, CAST(COALESCE(SUM(amount), 0) AS BIGINT) AS total_amount,
+       COUNT(*) FILTER (WHERE sale_day < landing_day) AS late_lines
+FROM r GROUP BY landing_day, city
+"""

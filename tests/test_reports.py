@@ -36,6 +36,8 @@ CASES = [
     (o.running_customer_spend, o.RUNNING_CUSTOMER_SPEND_SQL),
     (o.previous_next_order, o.PREVIOUS_NEXT_ORDER_SQL),
     (o.customer_cohort_retention, o.CUSTOMER_COHORT_RETENTION_SQL),
+    (o.basket_size_distribution, o.BASKET_SIZE_DISTRIBUTION_SQL),
+    (t.city_revenue_by_landing_day, t.CITY_REVENUE_BY_LANDING_DAY_SQL),
 ]
 
 
