@@ -85,22 +85,52 @@ def neighbours(df: DataFrame, key: str, order: Sequence[str | Column], values: S
     return d.select(*df.columns, *out_cols)
 
 
-def rank_within(df: DataFrame, group: str | Sequence[str], value: str, ascending: bool = False,
-                rank_name: str | None = "rank", dense_name: str | None = None) -> DataFrame:
-    """SQL ``RANK`` / ``DENSE_RANK`` of ``value`` within each group.
-
-    Meant for tables already reduced to one row per item (products, staff);
-    each group is sorted in one task.
+def rank_within(df: DataFrame, group: str, value: str, ascending: bool = False,
+                rank_name: str | None = "rank", dense_name: str | None = None, share: float = 0.01,
+                pieces: int = 64) -> DataFrame:
+    """SQL ``RANK`` / ``DENSE_RANK`` of ``value`` within each ``group`` (null group included).
+
+    Rows are first reduced to distinct (group, value) pairs with their
+    multiplicity.  Ranks are then running counts over the pairs in value
+    order: the rank of a value is 1 plus the number of rows before it, the
+    dense rank the number of distinct values up to it.  Groups holding a
+    large share of the rows are split into ``pieces`` value ranges (from
+    approximate quantiles of that group) and the running counts are stitched
+    across the ranges, so no group is ranked in a single task.
     """
-    group = [group] if isinstance(group, str) else list(group)
-    o = F.col(value).asc() if ascending else F.col(value).desc()
-    w = Window.partitionBy(*group).orderBy(o)
-    out = df
+    from salesflow.operators.joins import hot_keys
+    gkey = F.concat(F.col(group).isNull().cast("string"), F.lit(":"), F.coalesce(F.col(group).cast("string"), F.lit("")))
+    pairs = (df.withColumn("_g", gkey).groupBy("_g", value).agg(F.count(F.lit(1)).alias("_cnt"))
+             .withColumn("_one", F.lit(1)))
+    order = F.col(value).asc_nulls_last() if ascending else F.col(value).desc_nulls_last()
+    hot = hot_keys(df.select(gkey.alias("_g")), "_g", share)
+    chunk = F.lit(0)
+    if hot:
+        qs = [i / pieces for i in range(1, pieces)]
+        bounds = (df.withColumn("_g", gkey).where(F.col("_g").isin(hot)).groupBy("_g")
+                  .agg(F.percentile_approx(value, qs, 10_000).alias("_b")).collect())
+        for row in bounds:
+            edges = sorted({b for b in (row["_b"] or []) if b is not None})
+            if not edges:
+                continue
+            beyond = F.lit(0)
+            for e in edges:
+                beyond = beyond + ((F.col(value) < F.lit(e)) if ascending else (F.col(value) > F.lit(e))).cast("int")
+            position = (F.lit(len(edges)) - beyond) if not ascending else (F.lit(len(edges)) - beyond)
+            piece = F.when(F.col(value).isNull(), F.lit(len(edges) + 1)).otherwise(position)
+            chunk = F.when(F.col("_g") == F.lit(row["_g"]), piece).otherwise(chunk)
+    ranked = running_sum(pairs, "_g", [order], "_cnt", "_upto", chunk, dtype="bigint")
+    if dense_name:
+        ranked = running_sum(ranked, "_g", [order], "_one", "_dense", chunk, dtype="bigint")
+    cols = [F.col("r._g").alias("_rg"), F.col(f"r.{value}").alias("_rv")]
     if rank_name:
-        out = out.withColumn(rank_name, F.rank().over(w).cast("int"))
+        cols.append((F.col("r._upto") - F.col("r._cnt") + 1).cast("int").alias(rank_name))
     if dense_name:
-        out = out.withColumn(dense_name, F.dense_rank().over(w).cast("int"))
-    return out
+        cols.append(F.col("r._dense").cast("int").alias(dense_name))
+    ranks = ranked.alias("r").select(*cols)
+    rows = df.withColumn("_g", gkey)
+    joined = rows.join(ranks, (rows["_g"] == ranks["_rg"]) & rows[value].eqNullSafe(ranks["_rv"]))
+    return joined.drop("_g", "_rg", "_rv")
 
 
 def forward_fill(df: DataFrame, key: str, order: Sequence[str | Column], value: str, name: str,

@@ -191,3 +191,22 @@ def test_top_distinct_with_many_copies(spark):
     order = [F.col("v").desc(), F.col("id").asc()]
     assert [r.id for r in top_distinct(df, order, 3).collect()] == [1, 2, 3]
     assert [r.id for r in top_distinct(df, order, 10).collect()] == [1, 2, 3, 4]
+
+
+def test_rank_within_split_groups_equals_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    rnd = random.Random(3)
+    rows = [("big" if i % 4 else (None if i % 8 == 0 else "small"), float(rnd.randint(0, 60))) for i in range(800)]
+    rows += [("big", None), (None, None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for asc in (False, True):
+        o = F.col("v").asc_nulls_last() if asc else F.col("v").desc_nulls_last()
+        w = Window.partitionBy("g").orderBy(o)
+        want = Counter(tuple(r) for r in df.select("g", "v", F.rank().over(w).alias("r"),
+                                                   F.dense_rank().over(w).alias("d")).collect())
+        got = Counter(tuple(r) for r in windows.rank_within(df, "g", "v", ascending=asc, rank_name="r",
+                                                            dense_name="d", share=0.2, pieces=5)
+                      .select("g", "v", "r", "d").collect())
+        assert got == want
