@@ -132,3 +132,32 @@ def test_merge_any_order_and_twice(spark, odd, tmp_path):
         increments.merge_batch(spark, p.where(increments.in_window("ingested_at", start, end)), target, work)
     got = spark.read.parquet(target).select(*increments.ORDER_COLUMNS)
     assert_same_rows(got, duck_for(odd), DEDUP_LATEST_ORDERS_SQL)
+
+
+def test_json_array_files_are_bounded_arrays(spark, sf001, tmp_path):
+    import glob
+    import json
+    parent = str(tmp_path / "arrays")
+    back = e.json_array_export(spark, sf001, max_records=300, out=parent)
+    n = duck_for(sf001).execute("SELECT COUNT(*) FROM buyers").fetchone()[0]
+    assert back.count() == n
+    total = 0
+    for path in glob.glob(f"{parent}/*/part-*"):
+        with open(path, encoding="utf-8") as fh:
+            text = fh.read().strip()
+        if not text:
+            continue
+        records = json.loads(text)
+        assert isinstance(records, list) and 0 < len(records) <= 300
+        total += len(records)
+    assert total == n
+
+
+def test_overwrite_leaves_one_copy(spark, odd, tmp_path):
+    from salesflow.sinks import files
+    from salesflow.sources.tables import read_table
+    df = read_table(spark, odd, "purchases")
+    path = str(tmp_path / "twice")
+    files.write(df, path, "parquet")
+    files.write(df, path, "parquet")
+    assert spark.read.parquet(path).count() == df.count()
