@@ -107,8 +107,8 @@ def scd_type2(snapshot: DataFrame, changes: DataFrame, snapshot_from: str, attrs
     null for the current one.  Changes are placed by ``seq`` whatever their
     arrival order, so a late change rebuilds the history exactly.
     """
-    width = seq_width or seq_chunk_width(changes)
     hot = hot_keys(changes.select(KEY), KEY)
+    width = seq_width or (seq_chunk_width(changes) if hot else 1)
     start = _dt.datetime.fromisoformat(snapshot_from).replace(tzinfo=_dt.timezone.utc)
     hist = _history(snapshot, changes, attrs, F.timestamp_micros(F.lit(int(start.timestamp() * 1_000_000))),
                     keep_deletes=False)
@@ -127,8 +127,8 @@ def scd_type2(snapshot: DataFrame, changes: DataFrame, snapshot_from: str, attrs
 def scd_type3(snapshot: DataFrame, changes: DataFrame, attr: str = "city",
               seq_width: int | None = None) -> DataFrame:
     """Current value of ``attr`` and the value before its last change, with that change's time."""
-    width = seq_width or seq_chunk_width(changes)
     hot = hot_keys(changes.select(KEY), KEY)
+    width = seq_width or (seq_chunk_width(changes) if hot else 1)
     hist = _history(snapshot, changes, [attr], F.lit(None).cast("timestamp"), keep_deletes=False)
     chunk = _chunk(hot, width)
     with_prev = neighbours(hist, KEY, ["_src", "seq"], ["_src", attr], chunk=chunk, want_next=False)
