@@ -15,7 +15,7 @@ from salesflow.functions.dates import month_start, parse_ymd
 from salesflow.functions.money import cents
 from salesflow.functions.text import strip_blanks
 from salesflow.operators.dedup import latest_per_key
-from salesflow.operators.joins import bounded_lookup
+from salesflow.operators.joins import bounded_lookup, skew_join
 from salesflow.operators.keys import assign_keys
 from salesflow.operators.quality import check_rules, clean_orders, failure_counts
 from salesflow.plans.order_reports import LATEST_ORDERS_CTE, SQL_ORDER_DAY
@@ -206,7 +206,7 @@ def layered_star_build(spark: SparkSession, base: str, warehouse: str | None = N
     dim_buyer = dimension(buyers, "customer_id", "customer_sk", "buyer")
     dim_product = dimension(products, "product_id", "product_sk", "product")
     fact = land(
-        accepted.join(dim_buyer.select("customer_id", "customer_sk"), "customer_id", "left")
+        skew_join(accepted, dim_buyer.select("customer_id", "customer_sk"), "customer_id", "left")
         .join(dim_product.select("product_id", "product_sk"), "product_id", "left")
         .select("order_id", F.coalesce("customer_sk", F.lit(-1)).alias("customer_sk"),
                 F.coalesce("product_sk", F.lit(-1)).alias("product_sk"),
