@@ -10,12 +10,12 @@ is either a map-side-combined aggregation or a chunked window
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import month_start, parse_ymd, utc_date
 from salesflow.functions.money import cents, money_sum
-from salesflow.functions.text import strip_blanks
+from salesflow.functions.text import collapse_spaces, strip_blanks
 from salesflow.operators.dedup import latest_per_key, top_distinct
 from salesflow.operators.joins import bounded_lookup, hot_keys, skew_join
 from salesflow.operators.windows import hot_only_chunk, neighbours, rank_within, running_sum, time_chunk
@@ -380,3 +380,97 @@ b AS (SELECT customer_id, order_day, COUNT(product_id) AS basket_size FROM t WHE
       GROUP BY customer_id, order_day)
 SELECT basket_size, COUNT(*) AS baskets FROM b GROUP BY basket_size
 """
+
+
+def city_key(city: str | Column) -> Column:
+    """A city name folded for grouping: white space tidied, lower case, blank as null."""
+    t = F.lower(collapse_spaces(city))
+    return F.when(t != "", t)
+
+
+# DuckDB form of city_key over a column named city.
+SQL_CITY_KEY = r"nullif(lower(regexp_replace(regexp_replace(city, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')), '')"
+
+
+def repeat_buyer_share_by_city(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each home city's ordering customers who ordered in two or more months.
+
+    Over latest order versions with a customer and a valid order date.  The
+    city is the customer's home city from the master, folded for case and
+    blanks; customers without a master row or a city count under a null city.
+    Lines shrink to distinct (customer, month) pairs before the shuffle, so
+    the guest account brings at most one row per month, and the city join is
+    a one-row-per-customer join on both sides.
+    """
+    lines = dedup_latest_orders(spark, base).where(F.col("customer_id").isNotNull())
+    months = (lines.select("customer_id", month_start(parse_ymd("order_date")).alias("month"))
+              .where(F.col("month").isNotNull()).distinct()
+              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("months")))
+    homes = (read_table(spark, base, "buyers").where(F.col("customer_id").isNotNull())
+             .groupBy("customer_id").agg(F.min(city_key("city")).alias("city")))
+    per_city = months.join(homes, "customer_id", "left").groupBy("city").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(F.col("months") >= 2, True)).alias("repeat_buyers"))
+    return per_city.select("city", "buyers", "repeat_buyers",
+                           (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_share"))
+
+
+REPEAT_BUYER_SHARE_BY_CITY_SQL = f"""
+WITH {LATEST_ORDERS_CTE},
+a AS (SELECT DISTINCT customer_id, date_trunc('month', {SQL_ORDER_DAY}) AS month FROM latest
+      WHERE customer_id IS NOT NULL),
+c AS (SELECT customer_id, COUNT(*) AS months FROM a WHERE month IS NOT NULL GROUP BY customer_id),
+h AS (SELECT customer_id, MIN({SQL_CITY_KEY}) AS city FROM buyers WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT h.city, COUNT(*) AS buyers, COUNT(*) FILTER (WHERE months >= 2) AS repeat_buyers,
+       COUNT(*) FILTER (WHERE months >= 2) / COUNT(*) AS repeat_share
+FROM c LEFT JOIN h USING (customer_id) GROUP BY h.city
+"""
+
+
+def latest_order_day(spark: SparkSession, base: str) -> str:
+    """The latest valid order day over all order lines, as ``yyyy-MM-dd`` (one scalar)."""
+    day = (read_table(spark, base, "purchases").agg(F.max(parse_ymd("order_date")).alias("d"))
+           .first()["d"])
+    return day.isoformat() if day is not None else None
+
+
+def stale_customer_records(spark: SparkSession, base: str, as_of: str | None = None,
+                           quiet_days: int = 90) -> DataFrame:
+    """Master rows never touched by the change feed whose customer has not ordered lately.
+
+    A customer is stale when no change-feed row names them and they placed no
+    order (latest versions, valid order dates) in the ``quiet_days`` days up
+    to and including ``as_of``; customers who never ordered are stale too.
+    ``as_of`` defaults to the latest valid order day in the order lines.
+    ``last_order_day`` and ``days_since_last_order`` are null for those who
+    never ordered.  Both the feed and the orders are reduced to one row per
+    customer before they meet the master, so no key is hot in the joins.
+    """
+    anchor = F.to_date(F.lit(as_of or latest_order_day(spark, base)))
+    lines = dedup_latest_orders(spark, base).where(F.col("customer_id").isNotNull())
+    last = (lines.select("customer_id", parse_ymd("order_date").alias("day"))
+            .groupBy("customer_id").agg(F.max("day").alias("last_order_day")))
+    changed = read_table(spark, base, "buyer_changes").select("customer_id").where(
+        F.col("customer_id").isNotNull()).distinct()
+    master = (read_table(spark, base, "buyers").select("customer_id", "customer_name", "email", "city")
+              .where(F.col("customer_id").isNotNull()).distinct())
+    untouched = master.join(changed, "customer_id", "left_anti")
+    out = untouched.join(last, "customer_id", "left").select(
+        "customer_id", "customer_name", "email", "city", "last_order_day",
+        F.datediff(anchor, F.col("last_order_day")).alias("days_since_last_order"))
+    recent_from = F.date_sub(anchor, quiet_days - 1)
+    return out.where(F.col("last_order_day").isNull() | (F.col("last_order_day") < recent_from))
+
+
+STALE_CUSTOMER_RECORDS_SQL = f"""
+WITH {LATEST_ORDERS_CTE},
+d AS (SELECT customer_id, {SQL_ORDER_DAY} AS day FROM latest),
+anchor AS (SELECT MAX({SQL_ORDER_DAY}) AS a FROM purchases),
+l AS (SELECT customer_id, MAX(day) AS last_order_day FROM d WHERE customer_id IS NOT NULL GROUP BY customer_id),
+m AS (SELECT DISTINCT customer_id, customer_name, email, city FROM buyers WHERE customer_id IS NOT NULL)
+SELECT m.customer_id, m.customer_name, m.email, m.city, l.last_order_day,
+       CAST(date_diff('day', l.last_order_day, (SELECT a FROM anchor)) AS INTEGER) AS days_since_last_order
+FROM m LEFT JOIN l USING (customer_id)
+WHERE m.customer_id NOT IN (SELECT customer_id FROM buyer_changes WHERE customer_id IS NOT NULL)
+  AND (l.last_order_day IS NULL OR l.last_order_day < (SELECT a FROM anchor) - INTERVAL 89 DAY)
+"""

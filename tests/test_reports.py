@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from salesflow.plans import api as a
 from salesflow.plans import order_reports as o
 from salesflow.plans import till_reports as t
 from tests.conftest import duck_for
@@ -38,6 +39,9 @@ CASES = [
     (o.customer_cohort_retention, o.CUSTOMER_COHORT_RETENTION_SQL),
     (o.basket_size_distribution, o.BASKET_SIZE_DISTRIBUTION_SQL),
     (t.city_revenue_by_landing_day, t.CITY_REVENUE_BY_LANDING_DAY_SQL),
+    (o.repeat_buyer_share_by_city, o.REPEAT_BUYER_SHARE_BY_CITY_SQL),
+    (o.stale_customer_records, o.STALE_CUSTOMER_RECORDS_SQL),
+    (a.api_latency_by_endpoint_day, a.API_LATENCY_BY_ENDPOINT_DAY_SQL),
 ]
 
 
