@@ -4,8 +4,12 @@ New natural keys are numbered after the current maximum, in natural-key
 order.  Numbering is distributed: keys are grouped into fixed-width buckets
 of the natural key, each bucket is numbered on its own (a bucket holds at
 most ``bucket_width`` distinct keys) and the bucket sizes are turned into
-offsets with a running sum over one row per bucket.  The result depends only
-on the set of keys, never on partitioning, and existing keys never move.
+offsets by a prefix sum over a hierarchy of buckets: ``fanout`` neighbouring
+buckets form a parent, parents are summed and offset the same way, and only
+the top level (at most ``fanout`` rows) is summed in one task.  Every other
+window is partitioned by its parent and so holds at most ``fanout`` rows,
+however many keys there are.  The result depends only on the set of keys,
+never on partitioning, and existing keys never move.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from pyspark.sql import functions as F
 
 
 def assign_keys(key_map: DataFrame | None, natural_keys: DataFrame, natural: str, surrogate: str,
-                bucket_width: int = 4096) -> DataFrame:
+                bucket_width: int = 4096, fanout: int = 4096) -> DataFrame:
     """Return ``key_map`` extended with keys for the natural keys it lacks.
 
     ``natural_keys`` may hold repeats and nulls; nulls get no key.
@@ -29,10 +33,36 @@ def assign_keys(key_map: DataFrame | None, natural_keys: DataFrame, natural: str
         new = ids.join(key_map.select(natural), natural, "left_anti")
     new = new.withColumn("_bucket", F.floor(F.col(natural) / F.lit(bucket_width)))
     sizes = new.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    lo, hi = sizes.agg(F.min("_bucket"), F.max("_bucket")).first()
+    if lo is None:
+        offsets = sizes.select("_bucket", F.lit(0).cast("bigint").alias("_offset"))
+    else:
+        offsets = _exclusive_prefix_sum(sizes, "_bucket", hi - lo, fanout)
     within = Window.partitionBy("_bucket").orderBy(natural)
     numbered = (new.withColumn("_rn", F.row_number().over(within))
                 .join(offsets, "_bucket")
                 .select(natural, (F.lit(start) + F.col("_offset") + F.col("_rn")).cast("bigint").alias(surrogate)))
     return numbered if key_map is None else key_map.select(natural, surrogate).unionByName(numbered)
+
+
+def _exclusive_prefix_sum(sizes: DataFrame, bucket: str, span: int, fanout: int) -> DataFrame:
+    """For each row of ``sizes`` (bucket, _n), the sum of ``_n`` over all smaller buckets.
+
+    ``span`` is the largest minus the smallest bucket.  When it is below
+    ``fanout`` the buckets are few and one window sums them; otherwise
+    buckets are grouped into parents of ``fanout`` neighbours, parent totals
+    are offset recursively and each bucket adds the sizes before it within its
+    parent.
+    """
+    if span < fanout:
+        before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+        return sizes.select(bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias("_offset"))
+    parent = f"{bucket}_up"
+    with_parent = sizes.withColumn(parent, F.floor(F.col(bucket) / F.lit(fanout)))
+    totals = with_parent.groupBy(parent).agg(F.sum("_n").alias("_n"))
+    parent_offsets = _exclusive_prefix_sum(totals, parent, span // fanout + 1, fanout).withColumnRenamed(
+        "_offset", "_parent_offset")
+    before = Window.partitionBy(parent).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    local = with_parent.select(bucket, parent, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_local"))
+    return local.join(parent_offsets, parent).select(
+        bucket, (F.col("_parent_offset") + F.col("_local")).cast("bigint").alias("_offset"))

@@ -131,6 +131,18 @@ def test_surrogate_keys_stable(spark):
     assert a == b and sorted(a.values()) == list(range(1, len(a) + 1))
 
 
+def test_surrogate_keys_many_levels_match_sorted_numbering(spark):
+    ids = [-1_000_000, -77, -1, 0, 3, 4, 5, 64, 65, 1000, 4097, 10**6, 10**6 + 1, 9_999_999]
+    rows = [(i,) for i in ids] + [(3,), (10**6,), (None,)]
+    df = spark.createDataFrame(rows, "id long").repartition(5)
+    got = dict(assign_keys(None, df, "id", "sk", bucket_width=2, fanout=8).collect())
+    assert got == {k: n for n, k in enumerate(sorted(ids), start=1)}
+    later = spark.createDataFrame([(-5,), (7,), (2**41,), (64,)], "id long")
+    more = dict(assign_keys(spark.createDataFrame(list(got.items()), "id long, sk long"), later, "id", "sk",
+                            bucket_width=2, fanout=4096).collect())
+    assert more == {**got, -5: len(ids) + 1, 7: len(ids) + 2, 2**41: len(ids) + 3}
+
+
 CH_SCHEMA = ("seq long, customer_id long, op string, changed_at timestamp, customer_name string, email string, "
              "city string, country string, landed_at timestamp")
 SNAP_SCHEMA = "customer_id long, customer_name string, email string, city string, country string, created_date string"
