@@ -121,6 +121,24 @@ def test_incremental_jobs(spark, sf001, odd, which):
     assert_same_rows(increments.daily_incremental_load(spark, base, windows=3), con, increments.DAILY_INCREMENTAL_LOAD_SQL)
 
 
+
+def test_day_emptied_by_a_correction_leaves_the_table(spark, tmp_path):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from salesflow.plans import increments
+    # Made-up order lines: order 2 is corrected to another day, so 2024-03-05 loses its only order.
+    t0 = dt.datetime(2024, 3, 5, 10)
+    rows = [(1, 7, 3, 1, "2024-03-4", 10.0, t0), (2, 7, 3, 2, "2024-03-5", 20.0, t0),
+            (2, 7, 3, 2, "2024-03-6", 20.0, t0 + dt.timedelta(days=2))]
+    batch = spark.createDataFrame(rows, increments.schemas.PURCHASES)
+    orders, revenue, work = (str(tmp_path / n) for n in ("orders", "revenue", "work"))
+    first = batch.where(F.col("ingested_at") == t0)
+    for part in (first, batch.subtract(first), batch.subtract(first)):
+        increments.load_increment(spark, part, orders, revenue, work)
+    got = sorted((r.order_day.isoformat(), r.orders, str(r.revenue))
+                 for r in increments.read_daily_revenue(spark, revenue).collect())
+    assert got == [("2024-03-04", 1, "10.00"), ("2024-03-06", 1, "20.00")]
+
 def test_merge_any_order_and_twice(spark, odd, tmp_path):
     from salesflow.plans import increments
     from salesflow.plans.order_reports import DEDUP_LATEST_ORDERS_SQL
