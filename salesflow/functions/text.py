@@ -29,3 +29,13 @@ def blank_to_null(text: str | Column) -> Column:
 def lower_trimmed(text: str | Column) -> Column:
     """Trimmed and lower-cased text; null stays null."""
     return F.lower(strip_blanks(text))
+
+
+def fold_key(text: str | Column) -> Column:
+    """Text folded for grouping: white space tidied, lower case, blank as null.
+
+    ' Ann  LEE\t' and 'ann lee' give the same key.
+    """
+    t = F.lower(collapse_spaces(text))
+    return F.when(t != "", t)
+

@@ -10,12 +10,12 @@ is either a map-side-combined aggregation or a chunked window
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import month_start, parse_ymd, utc_date
 from salesflow.functions.money import cents, money_sum
-from salesflow.functions.text import collapse_spaces, strip_blanks
+from salesflow.functions.text import fold_key, strip_blanks
 from salesflow.operators.dedup import latest_per_key, top_distinct
 from salesflow.operators.joins import bounded_lookup, hot_keys, skew_join
 from salesflow.operators.windows import hot_only_chunk, neighbours, rank_within, running_sum, time_chunk
@@ -382,14 +382,12 @@ SELECT basket_size, COUNT(*) AS baskets FROM b GROUP BY basket_size
 """
 
 
-def city_key(city: str | Column) -> Column:
-    """A city name folded for grouping: white space tidied, lower case, blank as null."""
-    t = F.lower(collapse_spaces(city))
-    return F.when(t != "", t)
+def sql_fold_key(column: str) -> str:
+    """DuckDB form of ``salesflow.functions.text.fold_key`` over a column."""
+    return (rf"nullif(lower(regexp_replace(regexp_replace({column}, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')), '')")
 
 
-# DuckDB form of city_key over a column named city.
-SQL_CITY_KEY = r"nullif(lower(regexp_replace(regexp_replace(city, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')), '')"
+SQL_CITY_KEY = sql_fold_key("city")
 
 
 def repeat_buyer_share_by_city(spark: SparkSession, base: str) -> DataFrame:
@@ -407,7 +405,7 @@ def repeat_buyer_share_by_city(spark: SparkSession, base: str) -> DataFrame:
               .where(F.col("month").isNotNull()).distinct()
               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("months")))
     homes = (read_table(spark, base, "buyers").where(F.col("customer_id").isNotNull())
-             .groupBy("customer_id").agg(F.min(city_key("city")).alias("city")))
+             .groupBy("customer_id").agg(F.min(fold_key("city")).alias("city")))
     per_city = months.join(homes, "customer_id", "left").groupBy("city").agg(
         F.count(F.lit(1)).alias("buyers"),
         F.count(F.when(F.col("months") >= 2, True)).alias("repeat_buyers"))

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.money import line_total
+from salesflow.functions.text import fold_key
 from salesflow.operators import aggregates
+from salesflow.plans.order_reports import sql_fold_key
 from salesflow.sources.tables import read_table
 
 
@@ -230,3 +232,35 @@ SELECT landing_day, city, COUNT(*) AS lines, CAST(COALESCE(SUM(amount), 0) AS BI
        COUNT(*) FILTER (WHERE sale_day < landing_day) AS late_lines
 FROM r GROUP BY landing_day, city
 """
+
+
+def loyalty_number_conflicts(spark: SparkSession, base: str, min_names: int = 2) -> DataFrame:
+    """Loyalty numbers typed at the tills under ``min_names`` or more distinct customer names.
+
+    A loyalty number does not determine a name: cards are shared, lent or
+    mistyped.  Names and cities are folded for case and blanks before they
+    are compared, and blank names do not count.  Per conflicting number: its
+    till lines, distinct folded names and cities, and first and last sale.
+    The distinct counts are computed by Spark's distinct-aggregate rewrite,
+    which spreads a much-typed number's (number, name) and (number, city)
+    pairs over many tasks and sends only per-task partial counts to the
+    number's final task.
+    """
+    r = read_table(spark, base, "receipts").where(F.col("customer_id").isNotNull())
+    per_number = r.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct(fold_key("name")).alias("names"),
+        F.count_distinct(fold_key("city")).alias("cities"),
+        F.min("sold_at").alias("first_sold_at"),
+        F.max("sold_at").alias("last_sold_at"))
+    return per_number.where(F.col("names") >= min_names)
+
+
+LOYALTY_NUMBER_CONFLICTS_SQL = f"""
+SELECT * FROM (
+  SELECT customer_id, COUNT(*) AS lines, COUNT(DISTINCT {sql_fold_key("name")}) AS names,
+         COUNT(DISTINCT {sql_fold_key("city")}) AS cities, MIN(sold_at) AS first_sold_at, MAX(sold_at) AS last_sold_at
+  FROM receipts WHERE customer_id IS NOT NULL GROUP BY customer_id)
+WHERE names >= 2
+"""
+

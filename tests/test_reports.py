@@ -42,6 +42,7 @@ CASES = [
     (o.repeat_buyer_share_by_city, o.REPEAT_BUYER_SHARE_BY_CITY_SQL),
     (o.stale_customer_records, o.STALE_CUSTOMER_RECORDS_SQL),
     (a.api_latency_by_endpoint_day, a.API_LATENCY_BY_ENDPOINT_DAY_SQL),
+    (t.loyalty_number_conflicts, t.LOYALTY_NUMBER_CONFLICTS_SQL),
 ]
 
 
