@@ -1,6 +1,7 @@
 """Joins of order lines to dimensions, and joins that survive hot keys.
 
-The product catalog has a fixed size, so it is broadcast explicitly.  The
+The product catalog has a fixed size, so it is broadcast explicitly once
+its row count is checked against a bound.  The
 customer master grows with the business, so it is joined by key; when one
 key carries a large share of the fact rows (the walk-in guest holds about a
 tenth of all order lines), ``skew_join`` splits those hot keys off: their
@@ -15,8 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_lookup(dim: DataFrame) -> DataFrame:
-    """Mark a dimension of proven bounded size (the fixed catalog, in-memory records) for broadcast."""
+# Most rows a dimension may hold to be broadcast explicitly.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_lookup(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a small dimension (such as the product catalog) for broadcast, after checking its size.
+
+    At most ``max_rows + 1`` rows are counted (the scan stops there), so the
+    check stays cheap for a large table.  A dimension over the bound is
+    returned unmarked and the planner joins it by key, with a shuffle.
+    """
+    if dim.limit(max_rows + 1).count() > max_rows:
+        return dim
     return F.broadcast(dim)
 
 
