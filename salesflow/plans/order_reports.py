@@ -450,8 +450,9 @@ def stale_customer_records(spark: SparkSession, base: str, as_of: str | None = N
             .groupBy("customer_id").agg(F.max("day").alias("last_order_day")))
     changed = read_table(spark, base, "buyer_changes").select("customer_id").where(
         F.col("customer_id").isNotNull()).distinct()
+    # Partitioned by customer once: the de-duplication and both joins below reuse it.
     master = (read_table(spark, base, "buyers").select("customer_id", "customer_name", "email", "city")
-              .where(F.col("customer_id").isNotNull()).distinct())
+              .where(F.col("customer_id").isNotNull()).repartition("customer_id").distinct())
     untouched = master.join(changed, "customer_id", "left_anti")
     out = untouched.join(last, "customer_id", "left").select(
         "customer_id", "customer_name", "email", "city", "last_order_day",
