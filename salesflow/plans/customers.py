@@ -189,7 +189,10 @@ def fact_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
     products.write.mode("overwrite").parquet(f"{folder}/product_keys")
     products = spark.read.parquet(f"{folder}/product_keys")
     lines = dedup_latest_orders(spark, base)
-    fact = (skew_join(lines, customers, "customer_id", "left").join(products, "product_id", "left")
+    # Hot customers are found on the raw lines (one column scan) rather than
+    # on the de-duplicated ones, which would run the de-duplication twice.
+    hot = hot_keys(read_table(spark, base, "purchases").select("customer_id"), "customer_id")
+    fact = (skew_join(lines, customers, "customer_id", "left", hot=hot).join(products, "product_id", "left")
             .select("order_id", "customer_id", "product_id",
                     F.coalesce("customer_sk", F.lit(-1)).cast("bigint").alias("customer_sk"),
                     F.coalesce("product_sk", F.lit(-1)).cast("bigint").alias("product_sk"),
