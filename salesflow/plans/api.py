@@ -75,10 +75,11 @@ FROM c
 
 
 def endpoint_family(endpoint: str | Column) -> Column:
-    """The endpoint path with every all-digit path segment replaced by ``{id}``.
+    """The endpoint path with its all-digit path segments replaced by ``{id}``.
 
     '/api/v1/orders/1203' gives '/api/v1/orders/{id}', so all order lookups
-    form one family.
+    form one family.  Of two all-digit segments in a row only the first is
+    replaced ('/a/1/2' gives '/a/{id}/2').
     """
     e = F.col(endpoint) if isinstance(endpoint, str) else endpoint
     return F.regexp_replace(e, r"/[0-9]+(/|$)", "/{id}$1")
