@@ -161,3 +161,28 @@ def test_fact_surrogate_keys_against_key_map(spark, sf001):
         if r.customer_sk != -1:
             assert sk_of.setdefault(r.customer_id, r.customer_sk) == r.customer_sk
     assert len(set(sk_of.values())) == len(sk_of)
+
+
+def test_api_latency_counts_retries_once_per_attempt(spark, tmp_path):
+    import datetime as dt
+    from salesflow import schemas
+    from salesflow.sources.tables import table_path
+    # Made-up API responses: request 1 fails twice and then succeeds, with its first
+    # attempt landed twice; request 2 times out once; request 3 has lost its first attempt.
+    t = dt.datetime(2024, 5, 1, 23, 59, 50)
+    s = dt.timedelta(seconds=1)
+    rows = [(1, 1, "/api/v1/orders/11", t, 503, "busy"), (1, 1, "/api/v1/orders/11", t, 503, "busy"),
+            (1, 2, "/api/v1/orders/11", t + 4 * s, 500, "err"), (1, 3, "/api/v1/orders/11", t + 30 * s, 200, "{}"),
+            (2, 1, "/api/v1/orders/12", t + 20 * s, None, None), (2, 2, "/api/v1/orders/12", t + 26 * s, 200, "{}"),
+            (3, 2, "/api/v1/orders/13", t + 40 * s, 404, "missing")]
+    base = str(tmp_path)
+    spark.createDataFrame(rows, schemas.API_LANDING).write.parquet(table_path(base, "api_landing"))
+    got = {(r.endpoint_family, r.day.isoformat()): r for r in api.api_latency_by_endpoint_day(spark, base).collect()}
+    assert set(got) == {("/api/v1/orders/{id}", "2024-05-01"), ("/api/v1/orders/{id}", "2024-05-02")}
+    # Request 1 started on 1 May and keeps that day although its retries run past midnight.
+    first = got[("/api/v1/orders/{id}", "2024-05-01")]
+    assert (first.requests, first.attempts, first.retries, first.retried_requests, first.failed_requests) == (1, 3, 2, 1, 0)
+    assert first.avg_retry_span_seconds == 30.0 and first.max_retry_span_seconds == 30.0
+    late = got[("/api/v1/orders/{id}", "2024-05-02")]
+    assert (late.requests, late.attempts, late.retries, late.retried_requests, late.failed_requests) == (2, 3, 1, 1, 1)
+    assert late.avg_retry_span_seconds == 6.0 and late.max_retry_span_seconds == 6.0
