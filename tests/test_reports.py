@@ -63,3 +63,24 @@ def test_self_join_count(spark, sf001):
     con = duck_for(sf001)
     want = con.execute("SELECT COUNT(*) FROM receipts l JOIN receipts r ON l.customer_id = r.customer_id").fetchone()[0]
     assert t.sales_self_join(spark, sf001).count() == want
+
+
+def test_stale_customers_window_edges(spark, tmp_path):
+    import datetime as dt
+    from salesflow import schemas
+    from salesflow.sources.tables import table_path
+    # Made-up customers and orders.  The latest order day is 2024-12-31; 90 days up to it
+    # start on 2024-10-03.  Customer 4 is named by the change feed and is never stale.
+    landed = dt.datetime(2025, 1, 5)
+    purchases = [(1, 1, 5, 1, "2024-12-31", 1.0, landed), (2, 2, 5, 1, "2024-10-03", 1.0, landed),
+                 (3, 3, 5, 1, "2024-10-2", 1.0, landed), (4, 4, 5, 1, "2024-01-01", 1.0, landed),
+                 (5, 5, 5, 1, "not a date", 1.0, landed), (3, 3, 5, 1, "2024-10-2", 1.0, landed)]
+    buyers = [(i, f"Name {i}", None, "Town", "Land", "2023-01-1") for i in (1, 2, 3, 4, 5, 6)] + \
+             [(None, "No id", None, None, None, None)]
+    changes = [(10, 4, "U", landed, "Name 4", None, "Town", "Land", landed)]
+    base = str(tmp_path)
+    for name, rows in (("purchases", purchases), ("buyers", buyers), ("buyer_changes", changes)):
+        spark.createDataFrame(rows, schemas.TABLES[name]).write.parquet(table_path(base, name))
+    got = sorted((r.customer_id, r.last_order_day and r.last_order_day.isoformat(), r.days_since_last_order)
+                 for r in o.stale_customer_records(spark, base).collect())
+    assert got == [(3, "2024-10-02", 90), (5, None, None), (6, None, None)]
