@@ -84,3 +84,26 @@ def test_stale_customers_window_edges(spark, tmp_path):
     got = sorted((r.customer_id, r.last_order_day and r.last_order_day.isoformat(), r.days_since_last_order)
                  for r in o.stale_customer_records(spark, base).collect())
     assert got == [(3, "2024-10-02", 90), (5, None, None), (6, None, None)]
+
+
+def test_loyalty_conflicts_fold_names(spark, tmp_path):
+    import datetime as dt
+    from salesflow import schemas
+    from salesflow.sources.tables import table_path
+    # Made-up till lines: number 7 is one person typed three ways plus a blank name;
+    # number 8 is shared by two people; null numbers are ignored.
+    sold = dt.datetime(2024, 6, 1, 12)
+    rows = [(7, " Ann  LEE", "Oslo", "Phone", 100, 1, sold, "drop/2024-06-01/export_1.csv"),
+            (7, "ann lee", " oslo ", "Phone", 100, 1, sold, "drop/2024-06-01/export_1.csv"),
+            (7, "Ann\tLee", None, "Phone", 100, 1, sold, "drop/2024-06-01/export_1.csv"),
+            (7, "   ", "Oslo", "Phone", 100, 1, sold, "drop/2024-06-01/export_1.csv"),
+            (8, "Bo Ek", "Lund", "Tablet", 200, 2, sold, "drop/2024-06-01/export_1.csv"),
+            (8, "Cy Ek", "Malmo", "Tablet", 200, 2, sold + dt.timedelta(days=1), "drop/2024-06-02/export_1.csv"),
+            (None, "Di Fo", "Lund", "Tablet", 200, 2, sold, "drop/2024-06-01/export_1.csv")]
+    base = str(tmp_path)
+    spark.createDataFrame(rows, schemas.TABLES["receipts"]).write.parquet(table_path(base, "receipts"))
+    got = [(r.customer_id, r.lines, r.names, r.cities, r.first_sold_at.date().isoformat(),
+            r.last_sold_at.date().isoformat()) for r in t.loyalty_number_conflicts(spark, base).collect()]
+    assert got == [(8, 2, 2, 2, "2024-06-01", "2024-06-02")]
+    one_name = t.loyalty_number_conflicts(spark, base, min_names=1).where("customer_id = 7").collect()
+    assert [(r.lines, r.names, r.cities) for r in one_name] == [(4, 1, 1)]
