@@ -107,3 +107,23 @@ def test_loyalty_conflicts_fold_names(spark, tmp_path):
     assert got == [(8, 2, 2, 2, "2024-06-01", "2024-06-02")]
     one_name = t.loyalty_number_conflicts(spark, base, min_names=1).where("customer_id = 7").collect()
     assert [(r.lines, r.names, r.cities) for r in one_name] == [(4, 1, 1)]
+
+
+def test_repeat_buyers_use_latest_versions_and_fold_cities(spark, tmp_path):
+    import datetime as dt
+    from salesflow import schemas
+    from salesflow.sources.tables import table_path
+    # Made-up order lines and customers.  Customer 1 orders twice in March; customer 2's
+    # second order is corrected from March into April; customer 3 has no master row.
+    early, late = dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 20)
+    purchases = [(1, 1, 5, 1, "2024-03-1", 1.0, early), (2, 1, 5, 1, "2024-03-9", 1.0, early),
+                 (3, 2, 5, 1, "2024-03-2", 1.0, early), (4, 2, 5, 1, "2024-03-3", 1.0, early),
+                 (4, 2, 5, 1, "2024-04-3", 1.0, late), (5, 3, 5, 1, "2024-01-5", 1.0, early),
+                 (6, 3, 5, 1, "2024-02-5", 1.0, early)]
+    buyers = [(1, "A", None, "  Bergen", "Land", None), (2, "B", None, "BERGEN ", "Land", None)]
+    base = str(tmp_path)
+    for name, rows in (("purchases", purchases), ("buyers", buyers)):
+        spark.createDataFrame(rows, schemas.TABLES[name]).write.parquet(table_path(base, name))
+    got = sorted(((r.city or ""), r.buyers, r.repeat_buyers, r.repeat_share)
+                 for r in o.repeat_buyer_share_by_city(spark, base).collect())
+    assert got == [("", 1, 1, 1.0), ("bergen", 2, 1, 0.5)]
