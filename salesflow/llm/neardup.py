@@ -164,22 +164,23 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
 
     bands = classes.select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("node").alias("root"), F.count("*").alias("n")).where("n > 1")
-    clusters = connected_components(bands.join(shared, "band").where("node <> root").select(
-        F.col("node").alias("a"), F.col("root").alias("b")).distinct())
+    bands.join(shared, "band").where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")).distinct(
+        ).write.parquet(f"{folder}/similar")
+    clusters = connected_components(spark.read.parquet(f"{folder}/similar"))
     tiled = clusters.join(clusters.groupBy("component").agg(F.count("*").alias("n")), "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("cluster"), F.ceil(F.col("n") / TILE).alias("tiles"))
     groups = tiled.count() // TILE + 1
 
     tile = F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
-    found = (documents.join(tiled, "doc_id").mapInArrow(_members, "doc_id long, members binary, cluster long, tiles long")
-             .where(F.length("members") > 0)
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-             .select("doc_id", "cluster", "members", F.when(F.col("other") < tile, 1).otherwise(0).alias("side"),
-                     F.when(F.col("tiles") > 1, F.col("cluster")).otherwise(
-                         -1 - F.pmod(F.xxhash64("cluster"), F.lit(groups))).alias("lot"),
-                     F.least(tile, "other").alias("i"), F.greatest(tile, "other").alias("j"))
-             .groupBy("lot", "i", "j").applyInArrow(_confirm(percent), "a long, b long"))
-    linked = connected_components(found)
+    (documents.join(tiled, "doc_id").mapInArrow(_members, "doc_id long, members binary, cluster long, tiles long")
+     .where(F.length("members") > 0)
+     .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+     .select("doc_id", "cluster", "members", F.when(F.col("other") < tile, 1).otherwise(0).alias("side"),
+             F.when(F.col("tiles") > 1, F.col("cluster")).otherwise(
+                 -1 - F.pmod(F.xxhash64("cluster"), F.lit(groups))).alias("lot"),
+             F.least(tile, "other").alias("i"), F.greatest(tile, "other").alias("j"))
+     .groupBy("lot", "i", "j").applyInArrow(_confirm(percent), "a long, b long").write.parquet(f"{folder}/links"))
+    linked = connected_components(spark.read.parquet(f"{folder}/links"))
 
     nodes = classes.select(*sets, "node").join(linked, "node", "left").select(
         *sets, F.coalesce("component", "node").alias("component"))

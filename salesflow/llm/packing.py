@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,32 +30,65 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACED = re.compile(r"[^ \t\n\r]+")
 
-#: Words kept with their ids; beyond that number the store starts anew.
-KNOWN_WORDS = 200_000
+#: After so many new words, those that were not met again since the last time are forgotten.
+KNOWN_WORDS = 150_000
+
+
+class Recent:
+    """A store of bytes by word that forgets words not asked for in a while."""
+
+    def __init__(self, make: Callable[[list[str]], Iterable[bytes]]):
+        self.make = make
+        self.now: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+
+    def load(self, words: set[str]) -> dict[str, bytes]:
+        """A dictionary that has all of ``words``."""
+        if len(self.now) > KNOWN_WORDS:
+            self.now, self.before = {}, self.now
+        new = words.difference(self.now)
+        again = new.intersection(self.before)
+        self.now.update((word, self.before[word]) for word in again)
+        new = list(new - again)
+        self.now.update(zip(new, self.make(new), strict=True))
+        return self.now
 
 
 class WordTokenizer:
     """Ids of whole texts, from ids of their words.
 
-    For tokenizers that never let a token or a normalisation step cross white space.  A word that was seen before is not
-    tokenised again.
+    For tokenizers that ignore case and let no token cross white space or the end of a run of letters.  A word that
+    was met before is not tokenised again, nor is one that differs in case or in the stops and commas after it.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
+        self.words, self.stems = Recent(self._words), Recent(self._stems)
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of words, from those of their letters and of the stops and commas after them."""
+        parts = []
+        for word in words:
+            stem = word.rstrip(".,")
+            parts.append((stem.lower(), word[len(stem):]) if stem.isalpha() and "\u03a3" not in stem else (word, ""))
+        known = self.stems.load({part for pair in parts for part in pair})
+        return [known[stem] + known[rest] for stem, rest in parts]
+
+    def _stems(self, stems: list[str]) -> list[bytes]:
+        """Ids of single words; those of a-z alone need no normalising or splitting and go straight to the model."""
+        whole = [stem for stem in stems if not (stem.isascii() and stem.isalpha())]
+        codes = iter(self.tokenizer.encode_batch_fast(whole, add_special_tokens=False))
+        split = self.tokenizer.model.tokenize
+        return [array("I", [token.id for token in split(stem)] if stem.isascii() and stem.isalpha() else next(codes).ids)
+                .tobytes() for stem in stems]
 
     def encode(self, texts: list[str], end: int) -> Iterator[np.ndarray]:
         """The ids of each text, followed by ``end``."""
         split = [SPACED.findall(text) if SEPARATORS.search(text) else text.split() for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list({word for words in split for word in words if word not in self.known})
-        for word, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(code.ids, np.uint32).tobytes()
-        known, last = self.known, np.array([end], np.uint32).tobytes()
+        known, last = self.words.load(set().union(*split)), np.array([end], np.uint32).tobytes()
         for words in split:
             yield np.frombuffer(b"".join([*map(known.__getitem__, words), last]), np.uint32)
 

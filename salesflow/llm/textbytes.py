@@ -25,7 +25,8 @@ LETTERS_DIGITS = np.zeros(256, dtype=bool)
 LETTERS_DIGITS[ord("0"):ord("9") + 1] = LETTERS_DIGITS[ord("a"):ord("z") + 1] = LETTERS_DIGITS[0x80:] = True
 
 BASE = 0x9E3779B97F4A7C15
-BLOCK = 1 << 20
+#: Texts are worked on in pieces of about this many bytes, so that a task's memory stays small.
+BLOCK = 1 << 19
 
 
 def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +42,7 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 2 * BLOCK) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = BLOCK) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice's texts hold at most ``most`` bytes; a longer text is a slice of its own."""
     for batch in batches:
         offsets, at = buffers(batch.column(text))[1], 0
@@ -49,6 +50,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 2 * BLOCK)
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+        pa.default_memory_pool().release_unused()
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -75,7 +77,7 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + BLOCK, side="right")))
         low, high = int(starts[i]), int(ends[j - 1])
-        up, down = _powers(1 << max(BLOCK, high - low).bit_length())
+        up, down = _powers(BLOCK if high - low <= BLOCK else 1 << (high - low).bit_length())
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum((data[low:high].astype(np.uint64) + np.uint64(1)) * up[:high - low], out=sums[1:])
         first = starts[i:j] - low
