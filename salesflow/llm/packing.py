@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACED = re.compile(r"[^ \t\n\r]+")
 
 #: After so many new words, those that were not met again since the last time are forgotten.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 300_000
 
 
 class Recent:
@@ -73,20 +74,22 @@ class WordTokenizer:
         parts = []
         for word in words:
             stem = word.rstrip(".,")
-            parts.append((stem.lower(), word[len(stem):]) if stem.isalpha() and "\u03a3" not in stem else (word, ""))
+            parts.append((stem, word[len(stem):]) if stem.isalpha() else (word, ""))
         known = self.stems.load({part for pair in parts for part in pair})
         return [known[stem] + known[rest] for stem, rest in parts]
 
     def _stems(self, stems: list[str]) -> list[bytes]:
         """Ids of single words; those of a-z alone need no normalising or splitting and go straight to the model."""
-        whole = [stem for stem in stems if not (stem.isascii() and stem.isalpha())]
+        whole = [stem for stem in stems if not (stem.isascii() and stem.isalpha() and stem.islower())]
         codes = iter(self.tokenizer.encode_batch_fast(whole, add_special_tokens=False))
         split = self.tokenizer.model.tokenize
-        return [array("I", [token.id for token in split(stem)] if stem.isascii() and stem.isalpha() else next(codes).ids)
+        return [array("I", [token.id for token in split(stem)] if stem.isascii() and stem.isalpha() and stem.islower() else next(codes).ids)
                 .tobytes() for stem in stems]
 
     def encode(self, texts: list[str], end: int) -> Iterator[np.ndarray]:
         """The ids of each text, followed by ``end``."""
+        # Capital sigma has two small forms, which depend on what follows it.
+        texts = [text.lower() if "\u03a3" not in text and is_normalized("NFC", text) else text for text in texts]
         split = [SPACED.findall(text) if SEPARATORS.search(text) else text.split() for text in texts]
         known, last = self.words.load(set().union(*split)), np.array([end], np.uint32).tobytes()
         for words in split:
