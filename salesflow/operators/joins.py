@@ -1,8 +1,7 @@
 """Joins of order lines to dimensions, and joins that survive hot keys.
 
-The product catalog has a fixed size, so it is broadcast explicitly once
-its row count is checked against a bound.  The
-customer master grows with the business, so it is joined by key; when one
+Spark broadcasts small dimensions such as the product catalog by their size
+in bytes.  The customer master grows with the business, so it is joined by key; when one
 key carries a large share of the fact rows (the walk-in guest holds about a
 tenth of all order lines), ``skew_join`` splits those hot keys off: their
 few dimension rows are broadcast to the fact rows that need them, and only
@@ -16,22 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Most rows a dimension may hold to be broadcast explicitly.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_lookup(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a small dimension (such as the product catalog) for broadcast, after checking its size.
-
-    At most ``max_rows + 1`` rows are counted (the scan stops there), so the
-    check stays cheap for a large table.  A dimension over the bound is
-    returned unmarked and the planner joins it by key, with a shuffle.
-    """
-    if dim.limit(max_rows + 1).count() > max_rows:
-        return dim
-    return F.broadcast(dim)
-
-
 def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
     """Key values holding about ``share`` of the rows or more (nulls excluded).
 
@@ -64,12 +47,18 @@ def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left", shar
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
     hot = hot_keys(fact, key, share) if hot is None else hot
-    if not hot:
-        return fact.join(dim, key, how)
-    hot_dim = F.broadcast(dim.where(_is_hot(key, hot)))
-    hot_part = fact.where(_is_hot(key, hot)).join(hot_dim, key, how)
-    cold_part = fact.where(~_is_hot(key, hot)).join(dim.where(~_is_hot(key, hot)), key, how)
-    return hot_part.unionByName(cold_part)
+    keyed = fact.where(F.col(key).isNotNull())
+    if hot:
+        hot_dim = F.broadcast(dim.where(_is_hot(key, hot)))
+        joined = keyed.where(_is_hot(key, hot)).join(hot_dim, key, how).unionByName(
+            keyed.where(~_is_hot(key, hot)).join(dim.where(~_is_hot(key, hot)), key, how))
+    else:
+        joined = keyed.join(dim, key, how)
+    if how == "inner":
+        return joined
+    # Rows without a key match nothing; in the join they would all meet in one task.
+    return joined.unionByName(fact.where(F.col(key).isNull()).select(
+        "*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema if f.name != key)))
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, salts: int = 32, share: float = 0.01,

@@ -14,9 +14,14 @@ never on partitioning, and existing keys never move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesflow.sources.tables import read_if_exists
+from salesflow.workspace import shared_root
+
 
 def assign_keys(key_map: DataFrame | None, natural_keys: DataFrame, natural: str, surrogate: str,
                 bucket_width: int = 4096, fanout: int = 4096) -> DataFrame:
@@ -66,3 +71,23 @@ def _exclusive_prefix_sum(sizes: DataFrame, bucket: str, span: int, fanout: int)
     local = with_parent.select(bucket, parent, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_local"))
     return local.join(parent_offsets, parent).select(
         bucket, (F.col("_parent_offset") + F.col("_local")).cast("bigint").alias("_offset"))
+
+
+def stored_keys(home: str, natural_keys: DataFrame, natural: str, surrogate: str) -> DataFrame:
+    """The key map in folder ``home``, extended by the natural keys it lacks.
+
+    Each call writes a new numbered version from the newest one, so a key that was once given never changes and a failed
+    write leaves the version before it in use.
+    """
+    spark = natural_keys.sparkSession
+    versions = read_if_exists(spark, home)
+    newest = versions.agg(F.max("version")).first()[0] if versions is not None else 0
+    before = versions.where(F.col("version") == newest).drop("version") if newest else None
+    path = f"{home}/version={newest + 1}"
+    assign_keys(before, natural_keys, natural, surrogate).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def keys_home(spark: SparkSession, base: str) -> str:
+    """Where the key maps of the raw tables in ``base`` are kept from run to run, unless a job is given a folder."""
+    return f"{shared_root(spark)}/keys/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"

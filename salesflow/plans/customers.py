@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.text import collapse_spaces, lower_trimmed
 from salesflow.operators import changes as ch
 from salesflow.operators.joins import hot_keys, skew_join
-from salesflow.operators.keys import assign_keys
+from salesflow.operators.keys import keys_home, stored_keys
 from salesflow.operators.windows import forward_fill, hot_only_chunk, time_chunk
 from salesflow.plans.order_reports import dedup_latest_orders
 from salesflow.sources.tables import read_table
@@ -160,34 +160,29 @@ SELECT cur.customer_id, current_city, previous_city, city_changed_at FROM cur LE
 """
 
 
-def customer_key_map(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+def customer_key_map(spark: SparkSession, base: str, home: str | None = None) -> DataFrame:
     """Customer surrogate keys after two loads: the master's ids, then the change feed's ids.
 
-    Each load writes a new version of the key map; keys never move.
+    The key map in ``home`` is extended, so keys never move, within a run or between runs.
     """
-    folder = folder or run_folder(spark, "customer_dimension")
-    first = assign_keys(None, read_table(spark, base, "buyers"), "customer_id", "customer_sk")
-    first.write.mode("overwrite").parquet(f"{folder}/key_map/version=1")
-    first = spark.read.parquet(f"{folder}/key_map/version=1")
-    second = assign_keys(first, read_table(spark, base, "buyer_changes"), "customer_id", "customer_sk")
-    second.write.mode("overwrite").parquet(f"{folder}/key_map/version=2")
-    return spark.read.parquet(f"{folder}/key_map/version=2")
+    home = f"{home or keys_home(spark, base)}/buyer_keys"
+    stored_keys(home, read_table(spark, base, "buyers"), "customer_id", "customer_sk")
+    return stored_keys(home, read_table(spark, base, "buyer_changes"), "customer_id", "customer_sk")
 
 
-def customer_dimension(spark: SparkSession, base: str) -> DataFrame:
+def customer_dimension(spark: SparkSession, base: str, home: str | None = None) -> DataFrame:
     """Stable surrogate key for every customer id seen in the master or the change feed."""
-    return customer_key_map(spark, base)
+    return customer_key_map(spark, base, home)
 
 
-def fact_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
+def fact_surrogate_keys(spark: SparkSession, base: str, home: str | None = None) -> DataFrame:
     """Order fact with customer and product surrogate keys; unknown members get -1."""
     from salesflow.functions.dates import parse_ymd
     from salesflow.functions.money import cents
     folder = run_folder(spark, "fact_surrogate_keys")
-    customers = customer_key_map(spark, base, folder)
-    products = assign_keys(None, read_table(spark, base, "products"), "product_id", "product_sk")
-    products.write.mode("overwrite").parquet(f"{folder}/product_keys")
-    products = spark.read.parquet(f"{folder}/product_keys")
+    home = home or keys_home(spark, base)
+    customers = customer_key_map(spark, base, home)
+    products = stored_keys(f"{home}/product_keys", read_table(spark, base, "products"), "product_id", "product_sk")
     lines = dedup_latest_orders(spark, base)
     # Hot customers are found on the raw lines (one column scan) rather than
     # on the de-duplicated ones, which would run the de-duplication twice.

@@ -91,7 +91,7 @@ def city_sales_run(spark: SparkSession, base: str, out: str | None = None, db_ur
                     raise RuntimeError(f"injected failure in {step}")
                 audit.append((step, "ok", int(fn()), None))
             except Exception as exc:
-                audit.append((step, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]))
+                audit.append((step, "failed", None, f"{type(exc).__name__}: {exc}"))
                 raise StepFailed(f"step {step} failed") from exc
     finally:
         rows = [(run_id, started, i + 1, *a) for i, a in enumerate(audit)]

@@ -17,8 +17,8 @@ from salesflow.functions.dates import month_start, parse_ymd, utc_date
 from salesflow.functions.money import cents, money_sum
 from salesflow.functions.text import fold_key, strip_blanks
 from salesflow.operators.dedup import latest_per_key, top_distinct
-from salesflow.operators.joins import bounded_lookup, hot_keys, skew_join
-from salesflow.operators.windows import hot_only_chunk, neighbours, rank_within, running_sum, time_chunk
+from salesflow.operators.joins import hot_keys, skew_join
+from salesflow.operators.windows import hot_only_chunk, neighbours, running_sum, time_chunk
 from salesflow.sources.tables import read_table
 
 # SQL shared by the reference queries below: the latest landed version of each order line.
@@ -86,7 +86,7 @@ def order_price_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Each order line with its product's unit price and the recomputed amount in cents."""
     p = read_table(spark, base, "purchases").select("order_id", "product_id", "quantity", "total_amount")
     prices = read_table(spark, base, "products").select("product_id", cents("price", 12).alias("unit_price"))
-    j = p.join(bounded_lookup(prices), "product_id", "inner")
+    j = p.join(prices, "product_id", "inner")
     return j.select("order_id", "product_id", "quantity", "unit_price",
                     (F.col("unit_price") * F.col("quantity")).cast("decimal(18,2)").alias("line_amount"),
                     cents("total_amount").alias("stored_amount"))
@@ -111,7 +111,7 @@ def order_lines_with_buyers(spark: SparkSession, base: str) -> DataFrame:
                                                      "total_amount", "ingested_at")
     b = read_table(spark, base, "buyers").select("customer_id", "customer_name", "city")
     pr = read_table(spark, base, "products").select("product_id", "category", "price")
-    return (skew_join(p, b, "customer_id", "left").join(bounded_lookup(pr), "product_id", "left")
+    return (skew_join(p, b, "customer_id", "left").join(pr, "product_id", "left")
             .select("order_id", "customer_id", "product_id", "quantity", "total_amount", "ingested_at",
                     "customer_name", "city", "category", "price"))
 
@@ -190,7 +190,7 @@ def orphan_order_report(spark: SparkSession, base: str) -> DataFrame:
                          .withColumn("missing_customer", F.lit(True)))
     known_products = read_table(spark, base, "products").select("product_id", F.lit(True).alias("_known"))
     flagged = (p.join(unknown_customers, "customer_id", "left")
-               .join(bounded_lookup(known_products), "product_id", "left")
+               .join(known_products, "product_id", "left")
                .select("order_id", "ingested_at", "customer_id", "product_id",
                        F.coalesce("missing_customer", F.lit(False)).alias("missing_customer"),
                        F.col("_known").isNull().alias("missing_product")))
@@ -213,7 +213,7 @@ def order_total_mismatches(spark: SparkSession, base: str) -> DataFrame:
     """Distinct order lines whose stored total differs from catalog price × quantity in cents."""
     p = read_table(spark, base, "purchases").distinct()
     pr = read_table(spark, base, "products").select("product_id", F.col("price"))
-    j = (p.join(bounded_lookup(pr), "product_id", "inner")
+    j = (p.join(pr, "product_id", "inner")
          .where(F.col("price").isNotNull() & F.col("quantity").isNotNull() & F.col("total_amount").isNotNull()))
     j = j.select("order_id", "ingested_at", "quantity",
                  (cents("price", 12) * F.col("quantity")).cast("decimal(18,2)").alias("expected"),
@@ -238,8 +238,9 @@ def rank_products_in_category(spark: SparkSession, base: str) -> DataFrame:
     lines = dedup_latest_orders(spark, base).select("product_id", "total_amount")
     revenue = lines.groupBy("product_id").agg(money_sum(cents("total_amount")).alias("revenue"))
     pr = read_table(spark, base, "products").select("product_id", strip_blanks("category").alias("category"))
-    ranked = revenue.join(bounded_lookup(pr), "product_id", "inner")
-    ranked = rank_within(ranked, "category", "revenue", rank_name="rank", dense_name="dense_rank")
+    ranked = revenue.join(pr, "product_id", "inner")
+    order = Window.partitionBy("category").orderBy(F.desc("revenue"))  # one row for each product of the catalog
+    ranked = ranked.withColumn("rank", F.rank().over(order)).withColumn("dense_rank", F.dense_rank().over(order))
     return ranked.select("category", "product_id", "revenue", "rank", "dense_rank")
 
 
@@ -259,7 +260,8 @@ def top_products_per_category(spark: SparkSession, base: str, top: int = 3) -> D
     pr = read_table(spark, base, "products").select("product_id", strip_blanks("category").alias("category"))
     lines = dedup_latest_orders(spark, base).select("product_id", "quantity")
     units = lines.groupBy("product_id").agg(F.sum("quantity").alias("units"))
-    ranked = rank_within(units.join(bounded_lookup(pr), "product_id", "inner"), "category", "units")
+    ranked = units.join(pr, "product_id", "inner").withColumn(
+        "rank", F.rank().over(Window.partitionBy("category").orderBy(F.desc("units"))))
     return ranked.where(F.col("rank") <= top).select("category", "product_id", "units", "rank")
 
 

@@ -15,8 +15,8 @@ from salesflow.functions.dates import month_start, parse_ymd
 from salesflow.functions.money import cents
 from salesflow.functions.text import strip_blanks
 from salesflow.operators.dedup import latest_per_key
-from salesflow.operators.joins import bounded_lookup, skew_join
-from salesflow.operators.keys import assign_keys
+from salesflow.operators.joins import skew_join
+from salesflow.operators.keys import keys_home, stored_keys
 from salesflow.operators.quality import check_rules, clean_orders, failure_counts
 from salesflow.plans.order_reports import LATEST_ORDERS_CTE, SQL_ORDER_DAY
 from salesflow.sources.tables import read_table
@@ -44,7 +44,7 @@ def star_revenue_report(spark: SparkSession, base: str) -> DataFrame:
     fact = _fact_by_month(read_table(spark, base, "purchases"))
     buyers = read_table(spark, base, "buyers").select("customer_id", "city")
     products = read_table(spark, base, "products").select("product_id", "category")
-    return _rollup(fact.join(buyers, "customer_id").join(bounded_lookup(products), "product_id"))
+    return _rollup(fact.join(buyers, "customer_id").join(products, "product_id"))
 
 
 STAR_REVENUE_REPORT_SQL = f"""
@@ -116,7 +116,7 @@ def checked_orders(spark: SparkSession, base: str) -> DataFrame:
                .join(buyer_ids, "customer_id", "left_anti").withColumn("_unknown_customer", F.lit(True)))
     known_products = read_table(spark, base, "products").select("product_id", F.lit(True).alias("_known_product"))
     per_order = p.groupBy("order_id").agg(F.count(F.lit(1)).alias("_copies"))
-    x = (p.join(unknown, "customer_id", "left").join(bounded_lookup(known_products), "product_id", "left")
+    x = (skew_join(p, unknown, "customer_id", "left").join(known_products, "product_id", "left")
          .join(per_order, "order_id", "left"))
     rules = {
         "customer_not_null": F.col("customer_id").isNotNull(),
@@ -167,12 +167,12 @@ def layered_star_build(spark: SparkSession, base: str, warehouse: str | None = N
     Each run writes, in a fresh run folder: raw copies, cleaned staging
     tables, a reject table with reasons, buyer and product dimensions, the
     order fact and the report.  The surrogate key maps live in the
-    ``warehouse`` folder as numbered versions; a run extends the newest
+    ``warehouse`` folder (else where the other jobs on ``base`` keep theirs) as numbered versions; a run extends the newest
     version into a new one, so keys never change between runs.  Returns the
     report.
     """
     root = run_folder(spark, "layered_star_build", warehouse and f"{warehouse.rstrip('/')}/runs")
-    keys_home = f"{warehouse.rstrip('/')}/dims" if warehouse else f"{root}/dims"
+    home = f"{warehouse.rstrip('/')}/dims" if warehouse else keys_home(spark, base)
 
     def land(df: DataFrame, path: str) -> DataFrame:
         df.write.mode("errorifexists").parquet(f"{root}/{path}")
@@ -190,17 +190,7 @@ def layered_star_build(spark: SparkSession, base: str, warehouse: str | None = N
     accepted = checked.where(F.size("reasons") == 0).drop("reasons")
 
     def dimension(stage: DataFrame, natural: str, surrogate: str, name: str) -> DataFrame:
-        home = f"{keys_home}/{name}_keys"
-        try:
-            versions = spark.read.parquet(home)
-            newest = versions.agg(F.max("version")).first()[0]
-        except Exception:
-            versions, newest = None, None
-        previous = None if newest is None else versions.where(F.col("version") == newest).drop("version")
-        keys = assign_keys(previous, stage, natural, surrogate)
-        version = 1 if newest is None else newest + 1
-        keys.write.mode("errorifexists").parquet(f"{home}/version={version}")
-        keys = spark.read.parquet(f"{home}/version={version}")
+        keys = stored_keys(f"{home}/{name}_keys", stage, natural, surrogate)
         return land(keys.join(stage, natural), f"dims/{name}")
 
     dim_buyer = dimension(buyers, "customer_id", "customer_sk", "buyer")

@@ -24,8 +24,9 @@ from salesflow.functions.orders_json import SALES_FIELDS, is_object, parsed_body
 CSV_HEADER = ",".join(schemas.SALES_FIELDS)
 BYTE_ORDER_MARK = "\ufeff"
 # One CSV field: a double-quoted field (doubled quotes inside) or unquoted text without commas or quotes.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-CSV_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
+# The repeats are possessive: a field or line of any length is read without backtracking.
+_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
+CSV_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
 CSV_FIELDS = rf",({_FIELD})"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -134,17 +135,19 @@ def json_objects(spark: SparkSession, root: str) -> DataFrame:
     """Candidate JSON objects of the landed JSON files, one row per object text.
 
     Columns: file_name, line_no, layout, value (the line), ``object`` (the
-    object's JSON text, or null when the line holds none) and ``structural``
-    (true for the '[' and ']' lines of pretty arrays).
+    object's JSON text, or null when the line holds none), ``structural``
+    (true for the '[' and ']' lines of pretty arrays) and ``broken`` (true for
+    an array line that is not one complete JSON array).
     """
     x = _json_lines_with_layout(spark, root).where(F.trim("value") != "")
     stripped = F.regexp_replace(F.trim("value"), r",$", "")
     structural = (F.col("layout") == "pretty") & F.trim("value").isin("[", "]")
     per_line = F.array(F.when(F.col("layout") == "pretty", stripped).otherwise(F.col("value")))
-    arrays = F.coalesce(F.from_json(F.col("value"), "array<string>"), F.array())
+    broken = (F.col("layout") == "array") & parsed_body("value").isNull()
+    arrays = F.when(~broken, F.from_json(F.col("value"), "array<string>"))
     objs = F.when(F.col("layout") == "array", arrays).when(structural, F.array()).otherwise(per_line)
-    x = x.withColumn("structural", structural).withColumn("_objs", objs)
-    return x.select("file_name", "line_no", "layout", "value", "structural",
+    x = x.withColumn("structural", structural).withColumn("broken", broken).withColumn("_objs", objs)
+    return x.select("file_name", "line_no", "layout", "value", "structural", "broken",
                     F.explode_outer("_objs").alias("object"))
 
 
@@ -166,8 +169,8 @@ def ingest_landing(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
 
     Records are the good CSV lines and the complete JSON objects, with text
     fields trimmed and blank text as null.  Quarantined are the bad CSV lines
-    and the JSON lines of one-object-per-line files that hold no complete
-    object, with file name, line number and the line text.
+    the JSON lines of one-object-per-line files that hold no complete object,
+    and array lines that are cut off or broken, with file name, line number and the line text.
     """
     from salesflow.functions.text import blank_to_null
     csv = declared_csv(spark, root)
@@ -177,7 +180,7 @@ def ingest_landing(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     objs = objs.withColumn("_ok", is_object(F.col("_v")))
     good_json = objs.where("_ok").select(
         "file_name", *[typed_field(F.col("_v"), f, SALES_FIELDS).alias(f) for f in schemas.SALES_FIELDS])
-    bad_json = (objs.where(~F.col("_ok") & ~F.col("structural") & (F.col("layout") != "array"))
+    bad_json = (objs.where(~F.col("_ok") & ~F.col("structural") & ((F.col("layout") != "array") | F.col("broken")))
                 .select("file_name", "line_no", F.col("value").alias("line")))
     records = good_csv.unionByName(good_json)
     records = records.select("file_name", "customer_id", blank_to_null("name").alias("name"),

@@ -6,6 +6,7 @@ the scan lazy so Catalyst can push filters and prune columns into it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow import schemas
@@ -15,6 +16,20 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such path; any other error is raised.
+
+    With a ``schema``, a folder without files is an empty table.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read raw table ``name`` from folder ``base``, columns in declared order."""
     df = spark.read.parquet(table_path(base, name))

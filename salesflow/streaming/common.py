@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+
+from salesflow.sources.tables import read_if_exists
 from pyspark.sql.types import StructType
 
 
@@ -53,10 +55,8 @@ class VersionedTable:
         return self.spark.read.parquet(self.path(version))
 
     def latest_version(self) -> int | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_latest").first()[0]
-        except Exception:
-            return None
+        pointer = read_if_exists(self.spark, f"{self.root}/_latest")
+        return None if pointer is None else pointer.first()[0]
 
     def latest(self) -> DataFrame:
         v = self.latest_version()

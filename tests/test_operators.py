@@ -222,28 +222,3 @@ def test_rank_within_split_groups_equals_window(spark):
                                                             dense_name="d", share=0.2, pieces=5)
                       .select("g", "v", "r", "d").collect())
         assert got == want
-
-
-def test_bounded_lookup_broadcasts_only_under_the_bound(spark):
-    import contextlib
-    import io
-    from salesflow.operators.joins import bounded_lookup
-
-    def plan(df):
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            df.explain()
-        return out.getvalue()
-
-    fact = spark.range(50).withColumnRenamed("id", "k")
-    dim = spark.range(20).withColumnRenamed("id", "k")
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = fact.join(bounded_lookup(dim, max_rows=20), "k")
-        large = fact.join(bounded_lookup(dim, max_rows=19), "k")
-        assert "BroadcastHashJoin" in plan(small)
-        assert "BroadcastHashJoin" not in plan(large)
-        assert small.count() == large.count() == 20
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
