@@ -10,9 +10,9 @@ powers of two.  No sequence needs padding.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from unicodedata import is_normalized
 
@@ -32,7 +32,7 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACED = re.compile(r"[^ \t\n\r]+")
 
 #: After so many new words, those that were not met again since the last time are forgotten.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 100_000
 
 
 class Recent:
@@ -58,8 +58,9 @@ class Recent:
 class WordTokenizer:
     """Ids of whole texts, from ids of their words.
 
-    For tokenizers that ignore case and let no token cross white space or the end of a run of letters.  A word that
-    was met before is not tokenised again, nor is one that differs in case or in the stops and commas after it.
+    For byte-level BPE tokenizers that ignore case and let no token cross white space or the end of a run of letters.  A word that
+    was met before is not tokenised again.  Runs of small letters go all at once through an encoder for the same merges that
+    is several times faster, if the vocabulary numbers its merges in their order; everything else takes the tokenizer.
     """
 
     def __init__(self, path: str):
@@ -67,24 +68,45 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.words, self.stems = Recent(self._words), Recent(self._stems)
+        self.words, self.fast = Recent(self._words), self._fast_encoder()
+
+    def _fast_encoder(self):
+        """An encoder of words that end with a line feed, which stands for the mark of a word's end; or None."""
+        import tiktoken
+        model = json.loads(self.tokenizer.to_str())["model"]
+        vocab, mark = model["vocab"], model.get("end_of_word_suffix")
+        merged = [vocab["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+        if not mark or merged != sorted(merged):
+            return None
+        # Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
+        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+        byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(shown)))}
+        self.last = np.zeros(max(vocab.values()) + 1, bool)
+        ranks = {}
+        for token, code in vocab.items():
+            self.last[code] = token.endswith(mark)
+            if all(c in byte for c in token.removesuffix(mark)):
+                ranks[bytes(byte[c] for c in token.removesuffix(mark)) + b"\n" * token.endswith(mark)] = code
+        return tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+
+    def _letters(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words of small letters."""
+        ids = np.array(self.fast.encode_ordinary("\n".join([*words, ""])), np.uint32)
+        ends, raw, start = (np.flatnonzero(self.last[ids]) + 1) * 4, ids.tobytes(), 0
+        for end in ends.tolist():
+            yield raw[start:end]
+            start = end
 
     def _words(self, words: list[str]) -> list[bytes]:
         """Ids of words, from those of their letters and of the stops and commas after them."""
-        parts = []
-        for word in words:
-            stem = word.rstrip(".,")
-            parts.append((stem, word[len(stem):]) if stem.isalpha() else (word, ""))
-        known = self.stems.load({part for pair in parts for part in pair})
-        return [known[stem] + known[rest] for stem, rest in parts]
-
-    def _stems(self, stems: list[str]) -> list[bytes]:
-        """Ids of single words; those of a-z alone need no normalising or splitting and go straight to the model."""
-        whole = [stem for stem in stems if not (stem.isascii() and stem.isalpha() and stem.islower())]
-        codes = iter(self.tokenizer.encode_batch_fast(whole, add_special_tokens=False))
-        split = self.tokenizer.model.tokenize
-        return [array("I", [token.id for token in split(stem)] if stem.isascii() and stem.isalpha() and stem.islower() else next(codes).ids)
-                .tobytes() for stem in stems]
+        stems = [word.rstrip(".,") for word in words]
+        stems = [stem if self.fast and stem.isalpha() and stem.islower() and is_normalized("NFC", stem) else "" for stem in stems]
+        letters = self._letters([stem for stem in stems if stem])
+        rests = [word[len(stem):] for word, stem in zip(words, stems, strict=True)]
+        others = list({rest for rest in rests if rest})
+        codes = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        known = {"": b""} | {rest: np.array(code.ids, np.uint32).tobytes() for rest, code in zip(others, codes, strict=True)}
+        return [(next(letters) if stem else b"") + known[rest] for stem, rest in zip(stems, rests, strict=True)]
 
     def encode(self, texts: list[str], end: int) -> Iterator[np.ndarray]:
         """The ids of each text, followed by ``end``."""
