@@ -100,7 +100,9 @@ def drop_common_lines(documents: DataFrame, shortest: int = 20, least_docs: int
     runs = LineRuns(spark, folder)
     for batch in range(batches):
         runs.add(keys.where(F.col("batch") == batch))
-    common = runs.known().where(F.col("docs") >= least_docs).select("key", "keeper")
+    # Written, so that the join reads both sides anew and Spark can split a key that many documents hold.
+    runs.known().where(F.col("docs") >= least_docs).select("key", "keeper").write.parquet(f"{folder}/common")
+    common = spark.read.parquet(f"{folder}/common")
     drops = (keys.join(common, "key").where(F.col("doc_id") != F.col("keeper"))
              .groupBy("doc_id").agg(F.collect_set("key").alias("_drop")))
     columns = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
