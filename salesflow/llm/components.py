@@ -7,25 +7,21 @@ the number of nodes.  Each round is written to the checkpoint folder, so a lost
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.workspace import shared_root
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
-    """One step over edges (a, b) with a > b; gives edges of the same kind."""
+    """One step over edges (a, b) with a > b; gives edges of the same kind, which may repeat."""
     ends = edges.select(F.col("a").alias("node"), F.col("b").alias("other"))
     if larger:
         ends = ends.unionAll(edges.select(F.col("b").alias("node"), F.col("a").alias("other")))
-    smallest = ends.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
-    linked = ends.join(smallest, "node")
+    rooted = ends.withColumn("root", F.least("node", F.min("other").over(Window.partitionBy("node"))))
     if larger:
-        out = linked.where("other > node").select(F.col("other").alias("a"), F.col("root").alias("b"))
-    else:
-        out = linked.select(F.col("other").alias("a"), F.col("root").alias("b")).unionAll(
-            smallest.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    return out.where("a > b").distinct()
+        return rooted.where("other > node").select(F.col("other").alias("a"), F.col("root").alias("b"))
+    return rooted.select(F.explode(F.array("other", "node")).alias("a"), F.col("root").alias("b")).where("a > b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     now = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     now, mark = now.checkpoint(), None
     while True:
-        now = _star(_star(now, larger=True), larger=False).checkpoint()
+        now = _star(_star(now, larger=True), larger=False).distinct().checkpoint()
         row = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if tuple(row) == mark:
             break
