@@ -7,6 +7,7 @@ paragraphs and headings stand apart, list items have their mark and depth, and t
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -51,10 +52,14 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open, self.hiding = [self.root], set()
+        self.opened = Counter()  # tags in self.open, so that deep pages aren't searched for tags that aren't there
 
     def close_open(self, tags: set[str], bounds: set[str]) -> None:
+        if not any(self.opened[tag] for tag in tags):
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag in tags:
+                self.opened.subtract(node.tag for node in self.open[k:])
                 del self.open[k:]
                 return
             if self.open[k].tag in bounds:
@@ -69,6 +74,7 @@ class TreeBuilder(HTMLParser):
         self.open[-1].parts.append(node)
         if tag not in EMPTY:
             self.open.append(node)
+            self.opened[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self.close_open({tag}, set() if tag == "table" else TABLE if tag in ("td", "th", "tr") else {"td", "th", "table"} - {tag})
