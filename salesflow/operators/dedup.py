@@ -20,13 +20,19 @@ def _cols(cs: str | Column | Sequence[str | Column]) -> list[Column]:
 
 
 def latest_per_key(df: DataFrame, keys: str | Sequence[str], order: str | Column | Sequence[str | Column],
-                   earliest: bool = False) -> DataFrame:
+                   earliest: bool = False, few_repeats: bool = False) -> DataFrame:
     """One row per key: the row with the greatest (or least) ``order`` value.
 
     Rows tied on the key and the order value must be identical; which of them
     is kept is then irrelevant.  Column order and types are preserved.
+
+    ``few_repeats`` says that most keys have one row and none has very many.
+    Combining before the shuffle would then save nothing, so rows are dealt
+    out by key first and sorted once instead of twice.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    if few_repeats:
+        df = df.repartition(*keys)
     rest = [c for c in df.columns if c not in keys]
     order_cols = _cols(order)
     ord_expr = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)

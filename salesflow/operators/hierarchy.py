@@ -3,15 +3,22 @@
 Pointer jumping: every node keeps the topmost ancestor found so far and the
 path from it.  Each round joins a node to the state of that ancestor's
 parent, which doubles the reach, so a chain of depth d needs about log2(d)
-rounds, each a single distributed join.  The state is checkpointed after
-every round to keep the plan short; the depth is not capped.
+rounds, each a single distributed join.  Nodes that have reached their root
+are set aside and join no further round, and an ancestor shared by many nodes
+(the head of the organisation) is split off as a hot key.  The open nodes are
+checkpointed after every round to keep the plan short; the depth is not capped.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.operators.joins import skew_join
+from salesflow.workspace import shared_root
+
 
 def expand_hierarchy(nodes: DataFrame, node: str = "id", parent: str = "manager_id",
                      max_rounds: int = 64) -> DataFrame:
@@ -20,27 +27,23 @@ def expand_hierarchy(nodes: DataFrame, node: str = "id", parent: str = "manager_
     A node is a root when its parent is null or names no node.  Chains must
     not loop; ``max_rounds`` only guards against a loop in bad input.
     """
-    spark = nodes.sparkSession
-    from salesflow.workspace import shared_root
-    shared_root(spark)
-    known = nodes.select(F.col(node).alias("_pid"), F.lit(True).alias("_ok"))
-    links = nodes.select(node, parent).join(known, F.col(parent) == F.col("_pid"), "left")
-    state = links.select(F.col(node).alias("node"), F.col(node).alias("top"),
-                         F.when(F.col("_ok"), F.col(parent)).alias("up"),
-                         F.array(F.col(node)).alias("path")).checkpoint()
+    shared_root(nodes.sparkSession)
+    links = nodes.select(F.col(node).alias("node"), F.col(parent).alias("up"))
+    known = nodes.select(F.col(node).alias("up"), F.lit(True).alias("_ok"))
+    state = skew_join(links, known, "up", "left").select(
+        "node", F.col("node").alias("top"), F.when(F.col("_ok"), F.col("up")).alias("up"),
+        F.array("node").alias("path")).checkpoint()
+    finished: list[DataFrame] = []
     for _ in range(max_rounds):
-        if state.where(F.col("up").isNotNull()).isEmpty():
+        finished.append(state.where(F.col("up").isNull()))
+        state = state.where(F.col("up").isNotNull())
+        if state.isEmpty():
             break
-        anc = state.select(F.col("node").alias("_a"), F.col("top").alias("_atop"), F.col("up").alias("_aup"),
-                           F.col("path").alias("_apath"))
-        moved = state.join(anc, F.col("up") == F.col("_a"), "left")
-        state = moved.select(
-            "node",
-            F.when(F.col("_a").isNotNull(), F.col("_atop")).otherwise(F.col("top")).alias("top"),
-            F.when(F.col("_a").isNotNull(), F.col("_aup")).alias("up"),
-            F.when(F.col("_a").isNotNull(), F.concat("_apath", "path")).otherwise(F.col("path")).alias("path"),
-        ).checkpoint()
+        reached = reduce(DataFrame.unionAll, finished, state).select(
+            F.col("node").alias("up"), F.col("top").alias("_top"), F.col("up").alias("_up"), F.col("path").alias("_path"))
+        state = skew_join(state, reached, "up", "inner").select(
+            "node", F.col("_top").alias("top"), F.col("_up").alias("up"), F.concat("_path", "path").alias("path")).checkpoint()
     else:
         raise ValueError("hierarchy did not converge; the parent links contain a loop")
-    return state.select(F.col("node").alias(node), F.col("top").alias("root_id"),
-                        (F.size("path") - 1).cast("int").alias("depth"), "path")
+    return reduce(DataFrame.unionAll, finished).select(
+        F.col("node").alias(node), F.col("top").alias("root_id"), (F.size("path") - 1).cast("int").alias("depth"), "path")

@@ -149,7 +149,7 @@ def land_star_csv(spark: SparkSession, base: str, out: str | None = None) -> Dat
     for name, schema in (("buyers", schemas.BUYERS), ("products", schemas.PRODUCTS),
                          ("purchases", schemas.PURCHASES)):
         files.write_csv(read_table(spark, base, name).repartition(1), f"{out}/{name}")
-        back = files.read_csv(spark, f"{out}/{name}", schema)
+        back = files.csv_records(spark, f"{out}/{name}", schema)
         parts.append(back.select(F.col("_metadata.file_path").alias("f"))
                      .agg(F.count_distinct("f").cast("int").alias("file_count"),
                           F.count(F.lit(1)).alias("row_count"))
@@ -208,7 +208,7 @@ def compacted_write(spark: SparkSession, base: str, k: int = 1, out: str | None
     """Write till lines as exactly ``k`` CSV files (fewer only with fewer rows); rows per file."""
     out = run_folder(spark, "compacted_write", out)
     files.write_csv(read_table(spark, base, "receipts").repartition(k), out)
-    return files.file_row_counts(spark, files.read_csv(spark, out, schemas.RECEIPTS))
+    return files.file_row_counts(spark, files.csv_records(spark, out, schemas.RECEIPTS))
 
 
 def order_month(order_date) -> F.Column:

@@ -35,7 +35,7 @@ SQL_ORDER_DAY = ("CASE WHEN regexp_matches(trim(order_date, ' \t\n\r'), '^[0-9]{
 
 def latest_orders(purchases: DataFrame) -> DataFrame:
     """Latest landed version of each order line (greatest ``ingested_at``)."""
-    return latest_per_key(purchases, "order_id", "ingested_at")
+    return latest_per_key(purchases, "order_id", "ingested_at", few_repeats=True)
 
 
 def dedup_latest_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -43,6 +43,12 @@ def dedup_latest_orders(spark: SparkSession, base: str) -> DataFrame:
     return latest_orders(read_table(spark, base, "purchases"))
 
 
+def current_lines(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """``columns`` of each order line's latest landed version; no others are read or shuffled."""
+    needed = dict.fromkeys(["order_id", "ingested_at", *columns])
+    return latest_orders(read_table(spark, base, "purchases").select(*needed)).select(*columns)
+
+
 DEDUP_LATEST_ORDERS_SQL = f"WITH {LATEST_ORDERS_CTE} SELECT * FROM latest"
 
 
@@ -126,7 +132,8 @@ LEFT JOIN products pr ON p.product_id = pr.product_id
 
 def customer_spend_summary(spark: SparkSession, base: str) -> DataFrame:
     """Orders, units, revenue and first/last landing time per customer over latest order versions."""
-    lines = dedup_latest_orders(spark, base).where(F.col("customer_id").isNotNull())
+    lines = current_lines(spark, base, "customer_id", "order_id", "quantity", "total_amount", "ingested_at").where(
+        F.col("customer_id").isNotNull())
     return lines.groupBy("customer_id").agg(
         F.count("order_id").alias("orders"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
@@ -146,7 +153,7 @@ FROM latest WHERE customer_id IS NOT NULL GROUP BY customer_id
 
 def monthly_active_buyers(spark: SparkSession, base: str) -> DataFrame:
     """Exact distinct customers and orders per order month over latest order versions."""
-    lines = dedup_latest_orders(spark, base).where(F.col("customer_id").isNotNull())
+    lines = current_lines(spark, base, "order_id", "customer_id", "order_date").where(F.col("customer_id").isNotNull())
     lines = lines.select("order_id", "customer_id", month_start(parse_ymd("order_date")).alias("month"))
     return (lines.where(F.col("month").isNotNull()).groupBy("month")
             .agg(F.count_distinct("customer_id").alias("active_buyers"), F.count("order_id").alias("orders")))
@@ -181,20 +188,21 @@ def orphan_order_report(spark: SparkSession, base: str) -> DataFrame:
 
     The unknown customer ids are found first from the distinct ids of the
     order lines (a small set), then flagged on the lines; the guest account's
-    many lines never meet the customer master in a shuffle.
+    many lines never meet the customer master in a shuffle.  Repeats are
+    removed last, from the few flagged lines.
     """
-    p = read_table(spark, base, "purchases").distinct()
+    p = read_table(spark, base, "purchases")
     buyer_ids = read_table(spark, base, "buyers").select("customer_id")
     unknown_customers = (p.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
                          .join(buyer_ids, "customer_id", "left_anti")
                          .withColumn("missing_customer", F.lit(True)))
     known_products = read_table(spark, base, "products").select("product_id", F.lit(True).alias("_known"))
-    flagged = (p.join(unknown_customers, "customer_id", "left")
+    flagged = (skew_join(p, unknown_customers, "customer_id", "left")
                .join(known_products, "product_id", "left")
-               .select("order_id", "ingested_at", "customer_id", "product_id",
-                       F.coalesce("missing_customer", F.lit(False)).alias("missing_customer"),
+               .select(*p.columns, F.coalesce("missing_customer", F.lit(False)).alias("missing_customer"),
                        F.col("_known").isNull().alias("missing_product")))
-    return flagged.where(F.col("missing_customer") | F.col("missing_product"))
+    return (flagged.where(F.col("missing_customer") | F.col("missing_product")).distinct()
+            .select("order_id", "ingested_at", "customer_id", "product_id", "missing_customer", "missing_product"))
 
 
 ORPHAN_ORDER_REPORT_SQL = """
@@ -210,16 +218,19 @@ WHERE missing_customer OR missing_product
 
 
 def order_total_mismatches(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct order lines whose stored total differs from catalog price × quantity in cents."""
-    p = read_table(spark, base, "purchases").distinct()
+    """Distinct order lines whose stored total differs from catalog price × quantity in cents.
+
+    Repeats are removed last, from the few lines that differ.
+    """
+    p = read_table(spark, base, "purchases")
     pr = read_table(spark, base, "products").select("product_id", F.col("price"))
     j = (p.join(pr, "product_id", "inner")
          .where(F.col("price").isNotNull() & F.col("quantity").isNotNull() & F.col("total_amount").isNotNull()))
-    j = j.select("order_id", "ingested_at", "quantity",
-                 (cents("price", 12) * F.col("quantity")).cast("decimal(18,2)").alias("expected"),
+    j = j.select(*p.columns, (cents("price", 12) * F.col("quantity")).cast("decimal(18,2)").alias("expected"),
                  cents("total_amount").alias("stored"))
-    return (j.where(F.col("stored") != F.col("expected"))
-            .withColumn("difference", (F.col("stored") - F.col("expected")).cast("decimal(19,2)")))
+    return (j.where(F.col("stored") != F.col("expected")).distinct()
+            .select("order_id", "ingested_at", "quantity", "expected", "stored",
+                    (F.col("stored") - F.col("expected")).cast("decimal(19,2)").alias("difference")))
 
 
 ORDER_TOTAL_MISMATCHES_SQL = """
@@ -235,7 +246,7 @@ WHERE stored <> expected
 
 def rank_products_in_category(spark: SparkSession, base: str) -> DataFrame:
     """Products ranked by revenue within their category, with and without gaps."""
-    lines = dedup_latest_orders(spark, base).select("product_id", "total_amount")
+    lines = current_lines(spark, base, "product_id", "total_amount")
     revenue = lines.groupBy("product_id").agg(money_sum(cents("total_amount")).alias("revenue"))
     pr = read_table(spark, base, "products").select("product_id", strip_blanks("category").alias("category"))
     ranked = revenue.join(pr, "product_id", "inner")
@@ -258,7 +269,7 @@ FROM rev r JOIN products p ON r.product_id = p.product_id
 def top_products_per_category(spark: SparkSession, base: str, top: int = 3) -> DataFrame:
     """The best-selling products by units in each category; ties at the cut are all kept."""
     pr = read_table(spark, base, "products").select("product_id", strip_blanks("category").alias("category"))
-    lines = dedup_latest_orders(spark, base).select("product_id", "quantity")
+    lines = current_lines(spark, base, "product_id", "quantity")
     units = lines.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     ranked = units.join(pr, "product_id", "inner").withColumn(
         "rank", F.rank().over(Window.partitionBy("category").orderBy(F.desc("units"))))
@@ -289,7 +300,8 @@ def running_customer_spend(spark: SparkSession, base: str, chunk_unit: str = "ho
     offsets, so they are spread over many tasks; the others run as one
     window each.
     """
-    lines = (dedup_latest_orders(spark, base).where(F.col("customer_id").isNotNull())
+    lines = (current_lines(spark, base, "customer_id", "order_id", "ingested_at", "total_amount")
+             .where(F.col("customer_id").isNotNull())
              .select("customer_id", "order_id", "ingested_at", cents("total_amount").alias("amount")))
     return running_sum(lines, "customer_id", ["ingested_at", "order_id"], "amount", "running_total",
                        chunk=_customer_chunk(spark, base, chunk_unit))
@@ -307,8 +319,7 @@ SELECT *, CAST(SUM(COALESCE(amount, 0)) OVER (PARTITION BY customer_id ORDER BY
 
 def previous_next_order(spark: SparkSession, base: str, chunk_unit: str = "hour") -> DataFrame:
     """For each customer's order line, the customer's previous and next order in landing order."""
-    lines = (dedup_latest_orders(spark, base).where(F.col("customer_id").isNotNull())
-             .select("customer_id", "order_id", "ingested_at"))
+    lines = current_lines(spark, base, "customer_id", "order_id", "ingested_at").where(F.col("customer_id").isNotNull())
     out = neighbours(lines, "customer_id", ["ingested_at", "order_id"], ["order_id"],
                      chunk=_customer_chunk(spark, base, chunk_unit))
     return out.select("customer_id", "order_id", F.col("prev_order_id"), F.col("next_order_id"))
@@ -333,8 +344,8 @@ def customer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     Lines are first reduced to distinct (customer, month) pairs, so the guest
     account contributes at most one row per month.
     """
-    lines = dedup_latest_orders(spark, base).where(F.col("customer_id").isNotNull())
-    active = (lines.select("customer_id", month_start(parse_ymd("order_date")).alias("activity_month"))
+    lines = current_lines(spark, base, "customer_id", "order_date").where(F.col("customer_id").isNotNull())
+    active =(lines.select("customer_id", month_start(parse_ymd("order_date")).alias("activity_month"))
               .where(F.col("activity_month").isNotNull()).distinct())
     cohorts = active.groupBy("customer_id").agg(F.min("activity_month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -368,8 +379,8 @@ def basket_size_distribution(spark: SparkSession, base: str) -> DataFrame:
     (customer, day, product) triples are formed first with a map-side
     combined aggregation, so the guest account's many lines shrink early.
     """
-    lines = dedup_latest_orders(spark, base).where(F.col("customer_id").isNotNull())
-    triples = (lines.select("customer_id", parse_ymd("order_date").alias("order_day"), "product_id")
+    lines = current_lines(spark, base, "customer_id", "order_date", "product_id").where(F.col("customer_id").isNotNull())
+    triples =(lines.select("customer_id", parse_ymd("order_date").alias("order_day"), "product_id")
                .where(F.col("order_day").isNotNull()).distinct())
     baskets = triples.groupBy("customer_id", "order_day").agg(F.count("product_id").alias("basket_size"))
     return baskets.groupBy("basket_size").agg(F.count(F.lit(1)).alias("baskets"))
@@ -402,8 +413,8 @@ def repeat_buyer_share_by_city(spark: SparkSession, base: str) -> DataFrame:
     the guest account brings at most one row per month, and the city join is
     a one-row-per-customer join on both sides.
     """
-    lines = dedup_latest_orders(spark, base).where(F.col("customer_id").isNotNull())
-    months = (lines.select("customer_id", month_start(parse_ymd("order_date")).alias("month"))
+    lines = current_lines(spark, base, "customer_id", "order_date").where(F.col("customer_id").isNotNull())
+    months =(lines.select("customer_id", month_start(parse_ymd("order_date")).alias("month"))
               .where(F.col("month").isNotNull()).distinct()
               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("months")))
     homes = (read_table(spark, base, "buyers").where(F.col("customer_id").isNotNull())
@@ -447,8 +458,8 @@ def stale_customer_records(spark: SparkSession, base: str, as_of: str | None = N
     customer before they meet the master, so no key is hot in the joins.
     """
     anchor = F.to_date(F.lit(as_of or latest_order_day(spark, base)))
-    lines = dedup_latest_orders(spark, base).where(F.col("customer_id").isNotNull())
-    last = (lines.select("customer_id", parse_ymd("order_date").alias("day"))
+    lines = current_lines(spark, base, "customer_id", "order_date").where(F.col("customer_id").isNotNull())
+    last =(lines.select("customer_id", parse_ymd("order_date").alias("day"))
             .groupBy("customer_id").agg(F.max("day").alias("last_order_day")))
     changed = read_table(spark, base, "buyer_changes").select("customer_id").where(
         F.col("customer_id").isNotNull()).distinct()

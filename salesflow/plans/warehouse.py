@@ -179,7 +179,7 @@ def layered_star_build(spark: SparkSession, base: str, warehouse: str | None = N
         return spark.read.parquet(f"{root}/{path}")
 
     raw = {t: land(read_table(spark, base, t), f"raw/{t}") for t in ("purchases", "buyers", "products")}
-    orders = latest_per_key(raw["purchases"].distinct(), "order_id", "ingested_at")
+    orders = latest_per_key(raw["purchases"], "order_id", "ingested_at", few_repeats=True)
     staged = land(clean_orders(orders), "staging/orders")
     buyers = land(raw["buyers"].select("customer_id", strip_blanks("city").alias("city")), "staging/buyers")
     products = land(raw["products"].select("product_id", strip_blanks("category").alias("category")),

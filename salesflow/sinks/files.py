@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # CSV options that make a write/read round trip exact: quotes doubled inside
 # quoted fields, no trimming, null written as \N (so empty text, written as a
 # quoted empty field, stays distinct from null), records may span lines,
-# timestamps to the microsecond.  Text that is exactly \N reads back as null.
+# timestamps to the microsecond.  Text that is \N, after any more backslashes,
+# is written with one more and read with one less.
 LOSSLESS_CSV = {
     "header": "true",
     "quote": '"',
@@ -61,15 +62,26 @@ def write(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", options:
     w.save(path)
 
 
+def _replace_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    return df.select(*(F.regexp_replace(df[f.name], pattern, replacement).alias(f.name)
+                       if isinstance(f.dataType, StringType) else df[f.name] for f in df.schema))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write CSV with ``LOSSLESS_CSV``; empty text is written as a quoted empty field."""
-    write(df, path, "csv", mode, {**LOSSLESS_CSV, "emptyValue": '""'})
+    write(_replace_texts(df, r"\A(\\+N)\z", r"\\$1"), path, "csv", mode, {**LOSSLESS_CSV, "emptyValue": '""'})
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def csv_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Records of lossless CSV files as they stand there, with the files' metadata."""
     return spark.read.schema(schema).options(**LOSSLESS_CSV).csv(path)
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that ``write_csv`` was given."""
+    return _replace_texts(csv_records(spark, path, schema), r"\A\\(\\+N)\z", "$1")
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     write(df, path, "json", mode, JSON_OPTIONS)
 

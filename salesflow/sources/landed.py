@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from salesflow import schemas
 from salesflow.functions.orders_json import SALES_FIELDS, is_object, parsed_body, typed_field
@@ -62,17 +63,18 @@ def _unquote(field: Column) -> Column:
     return F.when(inner != "", inner)
 
 
-def csv_lines(spark: SparkSession, root: str) -> DataFrame:
+def csv_lines(spark: SparkSession, root: str, header: str = CSV_HEADER) -> DataFrame:
     """Lines of the landed CSV files, classified.
 
     Adds ``kind`` ('blank', 'header', 'data') and, for data lines, ``fields``
     (the unquoted fields, empty ones null) and ``field_count``; a data line
-    whose quoting is broken has a null field list.
+    whose quoting is broken has a null field list.  The first line of a file
+    is a header, as is any line equal to ``header``.
     """
     lines = read_text_lines(spark, root).where(F.col("file_name").endswith(".csv"))
     text = F.regexp_replace("value", "^" + BYTE_ORDER_MARK, "")
     kind = (F.when(F.trim(F.col("value")) == "", F.lit("blank"))
-            .when((F.col("line_no") == 1) | (text == CSV_HEADER), F.lit("header"))
+            .when((F.col("line_no") == 1) | (text == header), F.lit("header"))
             .otherwise(F.lit("data")))
     # Each field is matched together with the comma before it, on the line with a comma prepended.
     raw_fields = F.when(F.col("value").rlike(CSV_LINE),
@@ -90,24 +92,23 @@ def read_sales_csv(spark: SparkSession, root: str) -> DataFrame:
                     *[F.get(F.col("fields"), i).alias(name) for i, name in enumerate(schemas.SALES_FIELDS)])
 
 
-def declared_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Data lines of the CSV files against the declared sales schema, bad lines kept.
+def declared_csv(spark: SparkSession, root: str, schema: StructType = schemas.SALES_RECORD) -> DataFrame:
+    """Data lines of the CSV files against a declared schema (the sales fields unless named), bad lines kept.
 
-    A line is good when it has six fields and its integer fields are empty or
-    optionally signed decimal integers that fit in 64 bits; otherwise its
-    columns are null and ``bad_record`` holds the line.
+    A line is good when it has a field for each column and every field is
+    empty or reads as its column's type; an integer is an optionally signed
+    decimal number that fits.  Otherwise its columns are null and
+    ``bad_record`` holds the line.
     """
-    x = csv_lines(spark, root).where(F.col("kind") == "data")
+    x = csv_lines(spark, root, ",".join(schema.names)).where(F.col("kind") == "data")
     typed = {}
-    good = (F.col("field_count") == len(schemas.SALES_FIELDS))
-    for i, f in enumerate(schemas.SALES_RECORD.fields):
+    good = (F.col("field_count") == len(schema))
+    for i, f in enumerate(schema.fields):
         v = F.get(F.col("fields"), i)
-        if f.dataType.typeName() == "long":
-            cast = v.try_cast("bigint")
-            good = good & (v.isNull() | (v.rlike(INTEGER_TEXT) & cast.isNotNull()))
-            typed[f.name] = cast
-        else:
-            typed[f.name] = v
+        typed[f.name] = v.try_cast(f.dataType)
+        good = good & (v.isNull() | typed[f.name].isNotNull())
+        if isinstance(f.dataType, IntegralType):
+            good = good & (v.isNull() | v.rlike(INTEGER_TEXT))
     good = F.coalesce(good, F.lit(False))
     return x.select("file_name", "line_no",
                     *[F.when(good, c).alias(n) for n, c in typed.items()],
