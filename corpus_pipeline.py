@@ -30,8 +30,8 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    copies = neardup.near_duplicates(docs).where("NOT kept").select("doc_id")
+    """Keep one document of each group of near-duplicates, which share 80 percent or more of their runs of five words."""
+    copies = neardup.near_duplicates(docs, percent=80).where("NOT kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

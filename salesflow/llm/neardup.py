@@ -1,7 +1,7 @@
 """Near-duplicate documents by MinHash.
 
 Documents with equal sets of word shingles are one class from the start.  Each class gets many universal hash minima.
-Classes with equal minima in one band (``BAND`` in a row) may be similar; large-star and small-star join such classes
+Classes with equal minima in one band (several in a row) may be similar; large-star and small-star join such classes
 into clusters.  The shingle sets of clustered classes are then brought together once.  A class stays in the running
 if its signature agrees well enough with another one's, and the links among those are confirmed on the full sets.
 A cluster larger than ``TILE`` is dealt out in tiles, so that a task compares two tiles at a time and gives the edges
@@ -10,7 +10,9 @@ of a spanning forest, never all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +25,19 @@ from salesflow.sources.tables import read_table
 from salesflow.workspace import run_folder
 
 SHINGLE = 5
-#: 28 bands of 7 minima miss a pair with a similarity of 0.85 once in 50,000 times.
-BANDS, BAND = 28, 7
+#: The share of pairs just similar enough that no band may show, and the number of minima to spend on that.
+MISSED, MINIMA = 1 / 50_000, 220
 #: Standard errors by which two signatures may agree less than the threshold demands.
 SLACK = 5
 TILE = 512
 
-_random = np.random.default_rng(7)
-FACTORS = _random.integers(1, 1 << 32, BANDS * BAND, dtype=np.uint32) | np.uint32(1)
-SHIFTS = _random.integers(0, 1 << 32, BANDS * BAND, dtype=np.uint32)
+
+def banding(percent: int) -> tuple[int, int]:
+    """The number of bands and of minima in each, as long as ``MINIMA`` allows, for a similarity of ``percent`` / 100."""
+    def bands(band: int) -> int:
+        return math.ceil(math.log(MISSED) / math.log1p(-min(percent / 100, 0.99) ** band))
+    band = max(takewhile(lambda k: k * bands(k) <= MINIMA, count(1)), default=1)
+    return bands(band), band
 
 
 def shingle_sets(part: pa.RecordBatch) -> list[np.ndarray]:
@@ -41,36 +47,44 @@ def shingle_sets(part: pa.RecordBatch) -> list[np.ndarray]:
             for own in np.split(hashes, bounds[1:-1])]
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of hash minima for each set; the sets must not be empty."""
+def signatures(sets: list[np.ndarray], length: int) -> np.ndarray:
+    """A row of ``length`` hash minima for each set; the sets must not be empty."""
+    draw = np.random.default_rng(7)
+    factors = draw.integers(1, 1 << 32, length, dtype=np.uint32) | np.uint32(1)
+    shifts = draw.integers(0, 1 << 32, length, dtype=np.uint32)
     members = np.concatenate(sets).astype(np.uint32)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    out = np.empty((len(FACTORS), len(sets)), np.uint32)
-    for k, (factor, shift) in enumerate(zip(FACTORS, SHIFTS, strict=True)):
+    out = np.empty((length, len(sets)), np.uint32)
+    for k, (factor, shift) in enumerate(zip(factors, shifts, strict=True)):
         out[k] = np.minimum.reduceat(members * factor + shift, starts)
     return out.T
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in textbytes.slices(batches, "text"):
-        sets = shingle_sets(part)
-        full = [s for s in sets if len(s)]
-        bands = np.zeros((len(sets), BANDS), np.uint64)
-        if full:
-            rows = signatures(full).astype(np.uint64).reshape(len(full), BANDS, BAND)
-            keys = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(full), 0)
-            for k in range(BAND):
-                keys = textbytes.mix(keys * np.uint64(textbytes.BASE) + rows[:, :, k])
-            bands[[i for i, s in enumerate(sets) if len(s)]] = keys
-        low = [int(s.sum()) for s in sets]
-        high = [int(textbytes.mix(s).sum()) for s in sets]
-        bands = pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)),
-                                         pa.array(bands.view(np.int64).ravel()))
-        yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array(np.array([low, high], np.uint64).view(np.int64)[0]),
-             pa.array(np.array([low, high], np.uint64).view(np.int64)[1]), bands],
-            ["doc_id", "n_shingles", "low", "high", "bands"])
+def _sketches(percent: int):
+    """A function from documents to the size, two checksums and the band keys of their shingle sets."""
+    n_bands, band = banding(percent)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in textbytes.slices(batches, "text"):
+            sets = shingle_sets(part)
+            full = [s for s in sets if len(s)]
+            bands = np.zeros((len(sets), n_bands), np.uint64)
+            if full:
+                rows = signatures(full, n_bands * band).astype(np.uint64).reshape(len(full), n_bands, band)
+                keys = np.arange(n_bands, dtype=np.uint64)[None, :].repeat(len(full), 0)
+                for k in range(band):
+                    keys = textbytes.mix(keys * np.uint64(textbytes.BASE) + rows[:, :, k])
+                bands[[i for i, s in enumerate(sets) if len(s)]] = keys
+            low = [int(s.sum()) for s in sets]
+            high = [int(textbytes.mix(s).sum()) for s in sets]
+            bands = pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, n_bands, dtype=np.int32)),
+                                             pa.array(bands.view(np.int64).ravel()))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array(np.array([low, high], np.uint64).view(np.int64)[0]),
+                 pa.array(np.array([low, high], np.uint64).view(np.int64)[1]), bands],
+                ["doc_id", "n_shingles", "low", "high", "bands"])
+    return work
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,11 +115,11 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 def _links(sets: list[np.ndarray], signed: np.ndarray, side: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Positions of linked sets, as a spanning forest; of sets with two sides only pairs across are compared."""
     limit = percent / 100
-    least = limit - SLACK * (limit * (1 - limit) / len(FACTORS)) ** 0.5
+    least = limit - SLACK * (limit * (1 - limit) / signed.shape[1]) ** 0.5
     agree = np.zeros((len(sets), len(sets)), np.uint16)
     for minima in signed.T:
         agree += minima[:, None] == minima[None, :]
-    close = agree >= least * len(FACTORS)
+    close = agree >= least * signed.shape[1]
     np.fill_diagonal(close, False)
     if side.min() != side.max():
         close &= side[:, None] != side[None, :]
@@ -133,7 +147,7 @@ def _confirm(percent: int):
         rows = rows.sort_by("cluster")
         clusters, ids, side = (rows.column(c).to_numpy() for c in ("cluster", "doc_id", "side"))
         sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in rows.column("members")]
-        signed = signatures(sets)
+        signed = signatures(sets, math.prod(banding(percent)))
         bounds = np.flatnonzero(np.concatenate(([True], clusters[1:] != clusters[:-1], [True])))
         pairs = [(ids[low + a], ids[low + b]) for low, high in zip(bounds[:-1], bounds[1:], strict=True)
                  for a, b in _links(sets[low:high], signed[low:high], side[low:high], percent)]
@@ -154,7 +168,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     spark = documents.sparkSession
     folder = run_folder(spark, "near-duplicates")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    documents.mapInArrow(_sketches, "doc_id long, n_shingles long, low long, high long, bands array<long>").write.parquet(
+    documents.mapInArrow(_sketches(percent), "doc_id long, n_shingles long, low long, high long, bands array<long>").write.parquet(
         f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     sets = ["n_shingles", "low", "high"]

@@ -8,10 +8,11 @@ from itertools import combinations
 
 import pytest
 
+import corpus_pipeline
 from salesflow.llm.components import connected_components
 from salesflow.llm.decontamination import benchmark_hits
 from salesflow.llm.linededup import drop_common_lines
-from salesflow.llm.neardup import near_duplicates
+from salesflow.llm.neardup import banding, near_duplicates
 
 BLANK = r"[^\x20\x09-\x0d]+"
 
@@ -57,6 +58,22 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert len(linked) > 100
 
 
+@pytest.mark.parametrize("percent", [50, 70, 80, 85, 95, 100])
+def test_bands_show_similar_texts_at_any_threshold(percent):
+    bands, band = banding(percent)
+    assert (1 - (percent / 100) ** band) ** bands <= 1 / 50_000
+    assert bands * band <= 220
+
+
+def test_corpus_keeps_one_of_two_texts_with_four_fifths_in_common(spark):
+    words = prose(3, 300)
+    edited = [f"edit{k}" if k % 50 == 25 else word for k, word in enumerate(words)]
+    a, b = ({tuple(text[i:i + 5]) for i in range(296)} for text in (words, edited))
+    assert 0.80 <= len(a & b) / len(a | b) < 0.85
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(prose(4, 300)))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [1, 3]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = [(1, "x y z"), (1, "x y z"), (None, "x y z"), (None, "alone"), (None, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
