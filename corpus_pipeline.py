@@ -25,8 +25,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that three or more documents share from all but one of them."""
-    return linededup.drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Drop lines that three or more documents share from all but one of them, and documents that lose all text by it."""
+    left = linededup.drop_common_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

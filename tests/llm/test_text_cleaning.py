@@ -101,6 +101,16 @@ def test_common_lines_stay_in_the_largest_document_only(spark):
     assert drop_common_lines(frame.limit(0)).count() == 0
 
 
+def test_corpus_drops_documents_that_line_dedup_empties(spark):
+    line = "a line that is long enough to count"
+    rows = [(1, line), (2, f"{line}\n\n{line}"), (3, line), (4, ""), (5, f"{line}\nown")]
+    docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.without_common_lines(spark, docs, "").collect()
+    assert {r.doc_id: r.text for r in left} == {4: "", 5: f"{line}\nown"}
+    docs = docs.where("doc_id < 4").unionAll(spark.createDataFrame([(0, f"{line}\nown", 0)], docs.schema))
+    assert {r.doc_id: r.text for r in corpus_pipeline.without_common_lines(spark, docs, "").collect()} == {0: "own", 3: line}
+
+
 def test_benchmark_items_are_found_whole_and_reordered(spark):
     item = prose(90, 40)
     around = " ".join(prose(91, 200))
