@@ -20,6 +20,8 @@ from salesflow.sources.tables import read_table
 
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head title script style template noscript iframe object audio video canvas svg datalist".split())
+#: Tags that can stand in a head; any other ends it.
+IN_HEAD = set("head base link meta noframes noscript script style template title".split())
 #: Blocks with an empty line around them, and those that only begin a line.
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCKS = APART | set("html body div section article header footer main nav aside address form fieldset li dt dd tr caption "
@@ -33,11 +35,45 @@ CLOSES = {"li": ({"li"}, LISTS), "dt": ({"dt", "dd"}, LISTS), "dd": ({"dt", "dd"
 CLOSES |= {tag: ({"p"}, {"td", "th", "table", "button"}) for tag in BLOCKS - CLOSES.keys() - {"html"}}
 
 HIDING = re.compile(r"(display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+MEDIA = re.compile(r"(?:(not|only)\s+)?([\w-]+)?(.*)", re.S)
+WIDTH = re.compile(r"\(\s*(min|max)-width\s*:\s*(\d*\.?\d+)(px|r?em)\s*\)")
+#: Style sheets are read for a screen of this width in pixels.
+SCREEN = 1280
 #: Cells are filled up with spaces to the width of their column, up to this many characters.
 WIDEST = 40
 
 
+def on_screen(media: str) -> bool:
+    """Whether a list of media queries holds on a screen; one that asks for more than a medium and a width does not."""
+    for query in media.lower().split(","):
+        negated, medium, rest = MEDIA.fullmatch(query.strip()).groups()
+        holds = medium in (None, "all", "screen")
+        if holds and re.sub(r"\band\b|\s", "", WIDTH.sub("", rest)):
+            continue
+        for bound, size, unit in WIDTH.findall(rest):
+            pixels = float(size) * (1 if unit == "px" else 16)
+            holds &= SCREEN >= pixels if bound == "min" else SCREEN <= pixels
+        if holds != (negated == "not"):
+            return True
+    return False
+
+
+def hiding_selectors(css: str) -> set[str]:
+    """The selectors of all rules of a style sheet that hide something on a screen."""
+    found, around = set(), [("", True)]
+    pieces = re.split("([{}])", COMMENT.sub("", css))
+    for text, brace in zip(pieces[::2], pieces[1::2], strict=False):
+        if brace == "{":
+            _, at, media = text.lower().rpartition("@media")
+            around.append((text, around[-1][1] and (not at or ";" in media or on_screen(media))))
+        elif len(around) > 1:
+            selectors, applies = around.pop()
+            if applies and HIDING.search(text):
+                found.update(s.strip().lower() for s in selectors.split(","))
+    return found
+
+
 class Node:
     __slots__ = ("tag", "attrs", "parts")
 
@@ -68,6 +104,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close_open({"head"}, set())
         if tag in CLOSES:
             self.close_open(*CLOSES[tag])
         node = Node(tag, dict(attrs))
@@ -81,10 +119,11 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "style":
-            for selectors, body in RULE.findall(data):
-                if HIDING.search(body):
-                    self.hiding.update(s.strip().lower() for s in selectors.split(","))
+            if on_screen(self.open[-1].attrs.get("media") or ""):
+                self.hiding |= hiding_selectors(data)
         else:
+            if self.open[-1].tag == "head" and data.strip(" \t\n\f\r"):
+                self.close_open({"head"}, set())
             self.open[-1].parts.append(data)
 
     def hidden(self, node: Node) -> bool:

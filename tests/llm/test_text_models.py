@@ -107,6 +107,10 @@ def test_chat_log_is_folded_and_read_back(spark):
     ("<table><tr><th>Name<th>Qty<tr><td>Pear<td>12</table>", "Name  Qty\nPear  12"),
     ("<style>.ad{display:none}</style><div class=ad>no</div><div hidden>no</div>&lt;yes&gt;", "<yes>"),
     ("<pre>x\n  y</pre>", "x\n  y"), ("", ""), (None, ""), ("<<>plain", "<<>plain"), ("</p></td>x<td>y", "xy"),
+    ("<head><title>no</title><p>One", "One"), ("<head>\n<meta charset=utf-8><title>no</title>\nplain <b>text</b>", "plain text"),
+    ("<style>@media print{.nav{display:none}} .ad{display:none}</style><p class=nav>menu<p class=ad>no", "menu"),
+    ("<style>@media (max-width:600px){.a{display:none}} @media screen{.b{display:none}}</style><p class=a>wide<p class=b>no", "wide"),
+    ("<style media=print>.nav{display:none}</style><p class=nav>menu", "menu"),
 ])
 def test_visible_text(html, text):
     assert htmltext.visible_text(html) == text
