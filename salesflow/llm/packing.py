@@ -67,7 +67,10 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        # Special tokens stand for their exact strings, but words get here in small letters; so these strings are split off before.
         self.tokenizer.encode_special_tokens = True
+        self.special = {token.content: code for code, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
+        self.marks = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))).join("()"))
         self.words, self.fast = Recent(self._words), self._fast_encoder()
 
     def _fast_encoder(self):
@@ -106,13 +109,21 @@ class WordTokenizer:
         others = list({rest for rest in rests if rest})
         codes = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
         known = {"": b""} | {rest: np.array(code.ids, np.uint32).tobytes() for rest, code in zip(others, codes, strict=True)}
+        known |= {f" {mark}": np.array([code], np.uint32).tobytes() for mark, code in self.special.items()}
         return [(next(letters) if stem else b"") + known[rest] for stem, rest in zip(stems, rests, strict=True)]
 
+    def _split(self, text: str) -> list[str]:
+        """The words of a text, in small letters; a special token is a word that begins with a space."""
+        if any(mark in text for mark in self.special):
+            parts = self.marks.split(text)
+            return [word for k, part in enumerate(parts) for word in ([f" {part}"] if k % 2 else self._split(part))]
+        # Capital sigma has two small forms, which depend on what follows it.
+        text = text.lower() if "\u03a3" not in text and is_normalized("NFC", text) else text
+        return SPACED.findall(text) if SEPARATORS.search(text) else text.split()
+
     def encode(self, texts: list[str], end: int) -> Iterator[np.ndarray]:
         """The ids of each text, followed by ``end``."""
-        # Capital sigma has two small forms, which depend on what follows it.
-        texts = [text.lower() if "\u03a3" not in text and is_normalized("NFC", text) else text for text in texts]
-        split = [SPACED.findall(text) if SEPARATORS.search(text) else text.split() for text in texts]
+        split = [self._split(text) for text in texts]
         known, last = self.words.load(set().union(*split)), np.array([end], np.uint32).tobytes()
         for words in split:
             yield np.frombuffer(b"".join([*map(known.__getitem__, words), last]), np.uint32)

@@ -124,6 +124,7 @@ def test_packing_is_whole_and_dense(spark):
     draw = random.Random(2)
     texts = [invented(draw.choice(["xa", "xb"]), k, draw.randint(0, 900)) for k in range(120)]
     texts += ["", None, "It's ΟΔΟΣ, Ἀ é \x1c\x1cx 3.14... A.B.,", "same", "same"]
+    texts += ["one<|endoftext|>two <|startoftext|>, <|ENDOFTEXT|> <|endoftext|><|endoftext|>"]  # made up: special tokens as text
     pieces = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, size=256, max_open=9).toPandas()
     tokenizer = Tokenizer.from_file(path)
     for doc, own in pieces.sort_values("start").groupby("doc_id"):
