@@ -35,6 +35,8 @@ INSIDE = ~(STOPS | np.isin(np.arange(256), [*b" \t"]))
 SHARD = 1 << 22
 #: The bitmap of frequent phrases has at most this many bits (32 MB).  Beyond it more rare phrases pass.
 MOST_BITS = 1 << 28
+#: Parts of a language's phrases that are ranked on their own first.
+PARTS = 64
 PER_AGGREGATE = 32_768  # bits in one value of bitmap_construct_agg
 
 
@@ -217,10 +219,13 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, share:
         "at", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("short") + 1)))
     held = inner.select("lang", part(F.col("at"), F.col("short")).alias("phrase"), F.col("a").alias("longer")).groupBy("lang", "phrase").agg(
         F.max("longer").alias("longer"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = [F.desc("score"), F.desc("a"), "phrase"]
     ranked = (lowest.join(held, ["lang", "phrase"], "left").where(F.expr(f"longer IS NULL OR 100 * longer < {int(share)} * a"))
               .select("lang", "phrase", "a", "best.l", "best.r", "best.score")
-              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top))
+              # The best of each of many parts come first, so that no task ranks all phrases of a language.
+              .withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+              .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).where(F.col("rank") <= top)
+              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top))
     words = counts.where("size = 0").select("lang", "n")
     return ranked.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
