@@ -97,7 +97,7 @@ def visible(state: DataFrame, attrs: Sequence[str] = ATTRIBUTES) -> DataFrame:
 
 
 def scd_type2(snapshot: DataFrame, changes: DataFrame, snapshot_from: str, attrs: Sequence[str] = ATTRIBUTES,
-              seq_width: int | None = None) -> DataFrame:
+              seq_width: int | None = None, with_seq: bool = False) -> DataFrame:
     """Validity intervals per key, one version per real change of the attributes.
 
     ``snapshot_from`` is the UTC time ('YYYY-MM-DD HH:MM:SS') from which the
@@ -105,7 +105,8 @@ def scd_type2(snapshot: DataFrame, changes: DataFrame, snapshot_from: str, attrs
     A change opens a version only when an attribute differs (null-safe) from
     the version before it.  ``valid_to`` is the next version's ``valid_from``,
     null for the current one.  Changes are placed by ``seq`` whatever their
-    arrival order, so a late change rebuilds the history exactly.
+    arrival order, so a late change rebuilds the history exactly.  ``with_seq`` adds
+    the ``seq`` of the change that opened each version, -1 for a snapshot row.
     """
     hot = hot_keys(changes.select(KEY), KEY)
     width = seq_width or (seq_chunk_width(changes) if hot else 1)
@@ -121,7 +122,8 @@ def scd_type2(snapshot: DataFrame, changes: DataFrame, snapshot_from: str, attrs
     chunk = _chunk(hot, width)
     versions = neighbours(opens, KEY, ["_src", "seq"], ["changed_at"], chunk=chunk, want_prev=False)
     return versions.select(KEY, F.col("changed_at").alias("valid_from"), F.col("next_changed_at").alias("valid_to"),
-                           *attrs, F.col("next_changed_at").isNull().alias("is_current"))
+                           *attrs, F.col("next_changed_at").isNull().alias("is_current"),
+                           *([F.coalesce("seq", F.lit(-1)).alias("seq")] if with_seq else []))
 
 
 def scd_type3(snapshot: DataFrame, changes: DataFrame, attr: str = "city",

@@ -18,8 +18,9 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from salesflow.sources.tables import read_if_exists
+from salesflow.sinks.store import TableStore
 from salesflow.workspace import shared_root
 
 
@@ -29,25 +30,37 @@ def assign_keys(key_map: DataFrame | None, natural_keys: DataFrame, natural: str
 
     ``natural_keys`` may hold repeats and nulls; nulls get no key.
     """
-    ids = natural_keys.select(natural).where(F.col(natural).isNotNull()).distinct()
-    if key_map is None:
-        start = 0
-        new = ids
-    else:
+    new = new_keys(key_map, natural_keys, [natural], surrogate, bucket_width, fanout)
+    if new is None:
+        return key_map if key_map is not None else natural_keys.select(natural, F.lit(0).cast("bigint").alias(surrogate)).limit(0)
+    return new if key_map is None else key_map.select(natural, surrogate).unionByName(new)
+
+
+def new_keys(key_map: DataFrame | None, natural_keys: DataFrame, natural: list[str], surrogate: str,
+             bucket_width: int = 4096, fanout: int = 4096) -> DataFrame | None:
+    """Keys for the natural keys that ``key_map`` lacks, numbered after its largest one; None if it lacks none.
+
+    A natural key of one integer column is numbered by its ranges.  Several columns are numbered in as many ranges of their
+    hash as there are ``bucket_width`` new keys, so their numbers follow no order.
+    """
+    ids = natural_keys.select(*natural).dropna().distinct()
+    start = 0
+    if key_map is not None:
         start = key_map.agg(F.max(surrogate)).first()[0] or 0
-        new = ids.join(key_map.select(natural), natural, "left_anti")
-    new = new.withColumn("_bucket", F.floor(F.col(natural) / F.lit(bucket_width)))
+        ids = ids.join(key_map.select(*natural), natural, "left_anti")
+    if len(natural) == 1 and isinstance(ids.schema[natural[0]].dataType, IntegralType):
+        bucket = F.floor(F.col(natural[0]) / F.lit(bucket_width))
+    else:
+        bucket = F.pmod(F.xxhash64(*natural), F.lit(ids.count() // bucket_width + 1))
+    new = ids.withColumn("_bucket", bucket)
     sizes = new.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     lo, hi = sizes.agg(F.min("_bucket"), F.max("_bucket")).first()
     if lo is None:
-        offsets = sizes.select("_bucket", F.lit(0).cast("bigint").alias("_offset"))
-    else:
-        offsets = _exclusive_prefix_sum(sizes, "_bucket", hi - lo, fanout)
-    within = Window.partitionBy("_bucket").orderBy(natural)
-    numbered = (new.withColumn("_rn", F.row_number().over(within))
-                .join(offsets, "_bucket")
-                .select(natural, (F.lit(start) + F.col("_offset") + F.col("_rn")).cast("bigint").alias(surrogate)))
-    return numbered if key_map is None else key_map.select(natural, surrogate).unionByName(numbered)
+        return None
+    offsets = _exclusive_prefix_sum(sizes, "_bucket", hi - lo, fanout)
+    within = Window.partitionBy("_bucket").orderBy(*natural)
+    return (new.withColumn("_rn", F.row_number().over(within)).join(offsets, "_bucket")
+            .select(*natural, (F.lit(start) + F.col("_offset") + F.col("_rn")).cast("bigint").alias(surrogate)))
 
 
 def _exclusive_prefix_sum(sizes: DataFrame, bucket: str, span: int, fanout: int) -> DataFrame:
@@ -73,19 +86,21 @@ def _exclusive_prefix_sum(sizes: DataFrame, bucket: str, span: int, fanout: int)
         bucket, (F.col("_parent_offset") + F.col("_local")).cast("bigint").alias("_offset"))
 
 
-def stored_keys(home: str, natural_keys: DataFrame, natural: str, surrogate: str) -> DataFrame:
+def stored_keys(home: str, natural_keys: DataFrame, natural: str | list[str], surrogate: str) -> DataFrame:
     """The key map in folder ``home``, extended by the natural keys it lacks.
 
-    Each call writes a new numbered version from the newest one, so a key that was once given never changes and a failed
-    write leaves the version before it in use.
+    Only new keys are written, and they count once all of them are, so a key that was once given never changes and a failed
+    or empty load leaves the map as it was.
     """
-    spark = natural_keys.sparkSession
-    versions = read_if_exists(spark, home)
-    newest = versions.agg(F.max("version")).first()[0] if versions is not None else 0
-    before = versions.where(F.col("version") == newest).drop("version") if newest else None
-    path = f"{home}/version={newest + 1}"
-    assign_keys(before, natural_keys, natural, surrogate).write.parquet(path)
-    return spark.read.parquet(path)
+    natural = [natural] if isinstance(natural, str) else natural
+    store = TableStore(natural_keys.sparkSession, home)
+    known = store.read("keys") if "keys" in store.manifest()["tables"] else None
+    new = new_keys(known, natural_keys, natural, surrogate)
+    if new is not None:
+        return store.append("keys", new)
+    if known is None:
+        return store.replace("keys", natural_keys.select(*natural, F.lit(0).cast("bigint").alias(surrogate)).limit(0))
+    return known
 
 
 def keys_home(spark: SparkSession, base: str) -> str:

@@ -8,6 +8,8 @@ sequence ``seq``.  Feed rows with the same ``seq`` are repeated deliveries.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from salesflow.operators import changes as ch
 from salesflow.operators.joins import hot_keys, skew_join
 from salesflow.operators.keys import keys_home, stored_keys
 from salesflow.operators.windows import forward_fill, hot_only_chunk, time_chunk
-from salesflow.plans.order_reports import dedup_latest_orders
+from salesflow.plans.order_reports import current_lines, dedup_latest_orders
 from salesflow.sources.tables import read_table
 from salesflow.workspace import run_folder
 
@@ -104,11 +106,6 @@ FROM w LEFT JOIN buyers b ON w.customer_id = b.customer_id
 """
 
 
-def scd_type2_frame(spark: SparkSession, base: str) -> DataFrame:
-    return ch.scd_type2(read_table(spark, base, "buyers"), read_table(spark, base, "buyer_changes"),
-                        SNAPSHOT_VALID_FROM)
-
-
 def scd_type2_buyers(spark: SparkSession, base: str) -> DataFrame:
     """Customer history as validity intervals, one version per real change.
 
@@ -171,8 +168,9 @@ def customer_key_map(spark: SparkSession, base: str, home: str | None = None) ->
 
 
 def customer_dimension(spark: SparkSession, base: str, home: str | None = None) -> DataFrame:
-    """Stable surrogate key for every customer id seen in the master or the change feed."""
-    return customer_key_map(spark, base, home)
+    """Stable surrogate key for every customer id that is in the master or the change feed now."""
+    now = read_table(spark, base, "buyers").select("customer_id").unionByName(read_table(spark, base, "buyer_changes").select("customer_id"))
+    return customer_key_map(spark, base, home).join(now, "customer_id", "left_semi")
 
 
 def fact_surrogate_keys(spark: SparkSession, base: str, home: str | None = None) -> DataFrame:
@@ -197,26 +195,27 @@ def fact_surrogate_keys(spark: SparkSession, base: str, home: str | None = None)
     return spark.read.parquet(f"{folder}/fact_orders")
 
 
-def orders_with_buyer_as_of(spark: SparkSession, base: str, chunk_unit: str = "day") -> DataFrame:
-    """Each latest order line with its customer's city as it was when the line landed.
+def with_version_as_of(lines: DataFrame, versions: DataFrame, values: list[str], hot: list, chunk_unit: str = "day") -> DataFrame:
+    """Add ``_asof``, a struct of the ``values`` of the customer's version when each order line landed; null if there was none.
 
-    Versions and order lines are put on one timeline per customer and the
-    latest version is carried forward onto each line (an as-of join without
-    forming line-version pairs).
+    Versions and order lines are put on one timeline per customer and the latest version is carried forward onto each line (an
+    as-of join without forming line-version pairs).  ``hot`` customers are cut into time chunks.  Every line has a customer.
     """
-    versions = scd_type2_frame(spark, base).select(
-        "customer_id", F.col("valid_from").alias("_t"), F.lit(0).alias("_src"),
-        F.lit(None).cast("bigint").alias("order_id"), F.struct("city").alias("_version"))
-    lines = (dedup_latest_orders(spark, base).where(F.col("customer_id").isNotNull())
-             .select("customer_id", F.col("ingested_at").alias("_t"), F.lit(1).alias("_src"), "order_id",
-                     F.lit(None).cast("struct<city:string>").alias("_version")))
-    timeline = versions.unionByName(lines)
-    import datetime as dt
-    hot = hot_keys(read_table(spark, base, "purchases").select("customer_id"), "customer_id")
+    timeline = lines.withColumn("_t", F.col("ingested_at")).withColumn("_src", F.lit(1)).withColumn("_n", F.col("order_id")).unionByName(
+        versions.select("customer_id", F.col("valid_from").alias("_t"), F.lit(0).alias("_src"), F.col("seq").alias("_n"),
+                        F.struct(*values).alias("_version")), allowMissingColumns=True)
     chunk = hot_only_chunk(hot, "customer_id", time_chunk("_t", chunk_unit), dt.datetime(1970, 1, 1))
-    filled = forward_fill(timeline, "customer_id", ["_t", "_src", "order_id"], "_version", "_asof", chunk=chunk)
-    return filled.where(F.col("_src") == 1).select(
-        "order_id", "customer_id", F.col("_t").alias("ingested_at"), F.col("_asof.city").alias("city_at_order"))
+    filled = forward_fill(timeline, "customer_id", ["_t", "_src", "_n"], "_version", "_asof", chunk=chunk)
+    return filled.where(F.col("_src") == 1).select(*lines.columns, "_asof")
+
+
+def orders_with_buyer_as_of(spark: SparkSession, base: str, chunk_unit: str = "day") -> DataFrame:
+    """Each latest order line with its customer's city as it was when the line landed."""
+    versions = ch.scd_type2(read_table(spark, base, "buyers"), read_table(spark, base, "buyer_changes"), SNAPSHOT_VALID_FROM, with_seq=True)
+    lines = current_lines(spark, base, "order_id", "customer_id", "ingested_at").where(F.col("customer_id").isNotNull())
+    hot = hot_keys(read_table(spark, base, "purchases").select("customer_id"), "customer_id")
+    return with_version_as_of(lines, versions, ["city"], hot, chunk_unit).select(
+        "order_id", "customer_id", "ingested_at", F.col("_asof.city").alias("city_at_order"))
 
 
 ORDERS_WITH_BUYER_AS_OF_SQL = f"""

@@ -1,16 +1,17 @@
 """Batch ETL and export jobs: file formats, layouts, databases and run audits.
 
-Every job writes under a fresh folder it makes for the run (inside the
-shared workspace, or inside a parent folder the caller names) and returns
-what it wrote, read back, so the caller can check the copy rather than the
-frame that produced it.  "Replacing earlier output" is the overwrite save
-mode of each write; the jobs never point it at a folder they did not make.
+Every job returns what it wrote, read back, so the caller can check the copy
+rather than the frame that produced it.  Exports go to a ``TableStore``: in the
+folder ``out`` that the caller names, else in a fresh one.  Running a job again
+with the same ``out`` replaces its tables in one step, and readers of the store
+see one copy; a run that is killed leaves the earlier one in use.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ from salesflow.functions.dates import parse_ymd
 from salesflow.operators import aggregates
 from salesflow.plans.till_reports import enriched_receipts, staff_age_flags_frame
 from salesflow.sinks import files, jdbc
+from salesflow.sinks.store import WHOLE, TableStore
 from salesflow.sources.tables import read_table
 from salesflow.workspace import run_folder, shared_root
 
 DEFAULT_DB = "salesflow"
+NEW = "errorifexists"  # the store gives every write a folder of its own
 # Upper bound on rows per written file for the layout jobs, so a large range or month is split
 # into several files (each still sorted and contiguous).
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -38,6 +41,10 @@ class StepFailed(RuntimeError):
     """A step of an audited run failed; the audit rows were recorded first."""
 
 
+def export_store(spark: SparkSession, job: str, out: str | None) -> TableStore:
+    return TableStore(spark, out or run_folder(spark, job))
+
+
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -54,7 +61,7 @@ def city_sales_run(spark: SparkSession, base: str, out: str | None = None, db_ur
     time, to the persistent audit table; a failed step stops the run and
     raises ``StepFailed`` after its audit row is recorded.
     """
-    out = run_folder(spark, "city_sales_etl", out)
+    store = export_store(spark, "city_sales_etl", out)
     db_url = db_url or jdbc.derby_url(DEFAULT_DB)
     audit_path = audit_path or f"{shared_root(spark)}/audit/etl_runs"
     run_id, started = uuid.uuid4().hex, dt.datetime.now(dt.timezone.utc)
@@ -74,11 +81,11 @@ def city_sales_run(spark: SparkSession, base: str, out: str | None = None, db_ur
 
     def write_step():
         counted, obs = _counted(state["detail"], "detail_rows")
-        files.write(counted, f"{out}/sales_detail", "parquet")
+        store.replace("sales_detail", counted)
         return obs.get["rows"]
 
     def load_step():
-        detail = spark.read.parquet(f"{out}/sales_detail")
+        detail = store.read("sales_detail")
         jdbc.publish_tables(spark, db_url, {"sales": detail, "city_sales": state["summary"]},
                             fail_on="city_sales" if fail_step == "load_db" else None)
         return jdbc.read_table(spark, db_url, "sales").count()
@@ -124,14 +131,13 @@ def city_revenue_reconcile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enriched_sales_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Till lines with line totals, exported as Parquet, JSON lines and CSV; returns the rows."""
-    out = run_folder(spark, "enriched_sales_export", out)
-    enriched = enriched_receipts(spark, base)
-    files.write(enriched, f"{out}/parquet", "parquet")
-    copy = spark.read.parquet(f"{out}/parquet")
-    files.write_json_lines(copy, f"{out}/json")
-    files.write_csv(copy, f"{out}/csv")
-    return copy
+    """Till lines with line totals, exported as Parquet, JSON lines and CSV in one step; returns the rows."""
+    store = export_store(spark, "enriched_sales_export", out)
+    parquet = store.write(enriched_receipts(spark, base))
+    copy = spark.read.parquet(f"{store.root}/{parquet['parts'][WHOLE]}")
+    store.commit({"sales": parquet, "sales_json": store.write(copy, "json", writer=partial(files.write_json_lines, mode=NEW)),
+                  "sales_csv": store.write(copy, "csv", writer=partial(files.write_csv, mode=NEW))})
+    return store.read("sales")
 
 
 ENRICHED_SCHEMA = StructType([*schemas.RECEIPTS.fields, StructField("total_amount", LongType())])
@@ -159,44 +165,39 @@ def land_star_csv(spark: SparkSession, base: str, out: str | None = None) -> Dat
 
 def staff_age_flags(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Staff with an age, flagged when older than 30, written as Parquet and read back."""
-    out = run_folder(spark, "staff_age_flags", out)
-    files.write(staff_age_flags_frame(read_table(spark, base, "staff")), out, "parquet")
-    return spark.read.parquet(out)
+    return export_store(spark, "staff_age_flags", out).replace("staff", staff_age_flags_frame(read_table(spark, base, "staff")))
 
 
 def csv_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Customers written as lossless CSV and read back with their declared schema."""
-    out = run_folder(spark, "csv_roundtrip", out)
-    files.write_csv(read_table(spark, base, "buyers"), out)
-    return files.read_csv(spark, out, schemas.BUYERS)
+    store = export_store(spark, "csv_roundtrip", out)
+    store.replace("buyers", read_table(spark, base, "buyers"), fmt="csv", writer=partial(files.write_csv, mode=NEW))
+    return files.read_csv(spark, store.paths("buyers")[0], schemas.BUYERS)
 
 
 def parquet_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Order lines written as Parquet (replacing earlier output) and read back."""
-    out = run_folder(spark, "parquet_roundtrip", out)
-    files.write(read_table(spark, base, "purchases"), out, "parquet")
-    return spark.read.parquet(out)
+    return export_store(spark, "parquet_roundtrip", out).replace("purchases", read_table(spark, base, "purchases"))
 
 
 def orc_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Staff written as ORC and read back."""
-    out = run_folder(spark, "orc_roundtrip", out)
-    files.write(read_table(spark, base, "staff"), out, "orc")
-    return spark.read.orc(out)
+    return export_store(spark, "orc_roundtrip", out).replace("staff", read_table(spark, base, "staff"), fmt="orc")
 
 
 def json_lines_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Till lines written as JSON lines and read back with their declared schema."""
-    out = run_folder(spark, "json_lines_roundtrip", out)
-    files.write_json_lines(read_table(spark, base, "receipts"), out)
-    return files.read_json_lines(spark, out, schemas.RECEIPTS)
+    store = export_store(spark, "json_lines_roundtrip", out)
+    store.replace("receipts", read_table(spark, base, "receipts"), fmt="json", writer=partial(files.write_json_lines, mode=NEW))
+    return files.read_json_lines(spark, store.paths("receipts")[0], schemas.RECEIPTS)
 
 
 def json_array_export(spark: SparkSession, base: str, max_records: int = 10_000, out: str | None = None) -> DataFrame:
     """Customers exported as files that are each one JSON array of at most ``max_records`` records."""
-    out = run_folder(spark, "json_array_export", out)
-    files.write_json_arrays(read_table(spark, base, "buyers"), out, max_records)
-    return read_json_arrays(spark, out, schemas.BUYERS)
+    store = export_store(spark, "json_array_export", out)
+    store.replace("buyers", read_table(spark, base, "buyers"), fmt="json",
+                  writer=lambda rows, folder: files.write_json_arrays(rows, folder, max_records, NEW))
+    return read_json_arrays(spark, store.paths("buyers")[0], schemas.BUYERS)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -217,23 +218,22 @@ def order_month(order_date) -> F.Column:
 
 def partitioned_write(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Order lines written in one folder per order month; row count per partition read back."""
-    out = run_folder(spark, "partitioned_write", out)
     p = read_table(spark, base, "purchases").withColumn("order_month", order_month("order_date"))
     # Range partitioning on (month, landing time) keeps each task to one or two month folders while a
     # large month is still written by many tasks.
-    files.write(p.repartitionByRange("order_month", "ingested_at"), out, "parquet", partition_by=["order_month"],
-                options={"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)})
-    back = spark.read.parquet(out)
+    back = export_store(spark, "partitioned_write", out).replace(
+        "purchases", p.repartitionByRange("order_month", "ingested_at"), partition_by=["order_month"],
+        options={"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)})
     return back.groupBy("order_month").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def clustered_write(spark: SparkSession, base: str, file_count: int = 8, out: str | None = None) -> DataFrame:
-    """Order lines in ``file_count`` Parquet files of contiguous, sorted landing-time ranges."""
-    out = run_folder(spark, "clustered_write", out)
+def clustered_write(spark: SparkSession, base: str, file_count: int | None = None, out: str | None = None) -> DataFrame:
+    """Order lines in Parquet files of contiguous, sorted landing-time ranges, as many as the data's size asks for unless given."""
+    store = export_store(spark, "clustered_write", out)
     p = read_table(spark, base, "purchases")
-    files.write(p.repartitionByRange(file_count, "ingested_at").sortWithinPartitions("ingested_at"), out, "parquet")
-    back = spark.read.parquet(out)
-    return (back.groupBy(F.col("_metadata.file_path").alias("file_path"))
+    ranges = p.repartitionByRange(file_count, "ingested_at") if file_count else p.repartitionByRange("ingested_at")
+    store.replace("purchases", ranges.sortWithinPartitions("ingested_at"))
+    return (spark.read.schema(p.schema).parquet(*store.paths("purchases")).groupBy(F.col("_metadata.file_path").alias("file_path"))
             .agg(F.count(F.lit(1)).alias("rows"), F.min("ingested_at").alias("min_ingested_at"),
                  F.max("ingested_at").alias("max_ingested_at")))
 
@@ -245,16 +245,15 @@ def point_lookup_layout(spark: SparkSession, base: str, order_ids: list[int] | N
     Without a list, the smallest and largest order id are looked up together
     with an id that does not exist.
     """
-    out = run_folder(spark, "point_lookup_layout", out)
     p = read_table(spark, base, "purchases")
-    layout = p.repartitionByRange("order_id").sortWithinPartitions("order_id")
-    files.write(layout, out, "parquet", options={"parquet.bloom.filter.enabled#order_id": "true",
-                                                  "parquet.bloom.filter.expected.ndv#order_id": "1000000",
-                                                  "maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)})
+    written = export_store(spark, "point_lookup_layout", out).replace(
+        "purchases", p.repartitionByRange("order_id").sortWithinPartitions("order_id"),
+        options={"parquet.bloom.filter.enabled#order_id": "true", "parquet.bloom.filter.expected.ndv#order_id": "1000000",
+                 "maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)})
     if order_ids is None:
         lo, hi = p.agg(F.min("order_id"), F.max("order_id")).first()
         order_ids = [lo, hi, -1]
-    return spark.read.parquet(out).where(F.col("order_id").isin(list(order_ids)))
+    return written.where(F.col("order_id").isin(list(order_ids)))
 
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "overwrite_self")

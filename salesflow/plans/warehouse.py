@@ -16,9 +16,10 @@ from salesflow.functions.money import cents
 from salesflow.functions.text import strip_blanks
 from salesflow.operators.dedup import latest_per_key
 from salesflow.operators.joins import skew_join
-from salesflow.operators.keys import keys_home, stored_keys
+from salesflow.operators.keys import keys_home, new_keys, stored_keys
 from salesflow.operators.quality import check_rules, clean_orders, failure_counts
 from salesflow.plans.order_reports import LATEST_ORDERS_CTE, SQL_ORDER_DAY
+from salesflow.sinks.store import WHOLE, TableStore
 from salesflow.sources.tables import read_table
 from salesflow.workspace import run_folder
 
@@ -56,39 +57,35 @@ GROUP BY ALL
 """
 
 
-def normalize_dimensions(spark: SparkSession, base: str, folder: str) -> dict[str, DataFrame]:
-    """Split the customer and product dimensions into chained lookup tables and write them.
+def normalize_dimensions(store: TableStore, buyers: DataFrame, products: DataFrame) -> None:
+    """Split the customer and product dimensions into chained lookup tables and publish them together.
 
-    customer → city, city → country, product → category id, category id →
-    category name; each level holds distinct values.
+    customer_city leads from a customer to a city entry, city_entry from there to city and country, product_category from a
+    product to a category id, category_name from there to the name.  A city entry is one distinct pair of city and country,
+    nulls included, since a city can carry several countries.
     """
-    buyers = read_table(spark, base, "buyers")
-    products = read_table(spark, base, "products")
-    categories = products.select("category").distinct()
-    category_names = categories.select(
-        F.dense_rank().over(Window.orderBy("category")).cast("bigint").alias("category_id"),
-        F.col("category").alias("category_name"))
-    tables = {
-        "customer_city": buyers.select("customer_id", "city"),
-        "city_country": buyers.select("city", "country").distinct(),
-        "product_category": products.join(category_names, products["category"] == category_names["category_name"])
-        .select("product_id", "category_id"),
-        "category_name": category_names,
-    }
-    out = {}
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        out[name] = spark.read.parquet(f"{folder}/{name}")
-    return out
+    tables = {}
+    for rows, key, level, names, link in ((buyers, "customer_id", "city_entry", ["city", "country"], "customer_city"),
+                                          (products, "product_id", "category_name", ["category"], "product_category")):
+        entry = F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
+        rows = rows.select(key, *names, entry.alias("entry"))
+        ids = new_keys(None, rows, ["entry"], f"{level}_id")
+        ids = store.write(ids if ids is not None else rows.select("entry", F.lit(0).cast("bigint").alias(f"{level}_id")).limit(0))
+        numbered = store.spark.read.schema(f"entry string, {level}_id bigint").parquet(f"{store.root}/{ids['parts'][WHOLE]}")
+        tables[level] = store.write(rows.select("entry", *names).distinct().join(numbered, "entry").select(f"{level}_id", *names))
+        tables[link] = store.write(rows.select(key, "entry").join(numbered, "entry").select(key, f"{level}_id"))
+    store.commit(tables)
 
 
 def snowflake_revenue_report(spark: SparkSession, base: str) -> DataFrame:
     """The star revenue report reached through normalized dimension tables; equal rows."""
-    dims = normalize_dimensions(spark, base, run_folder(spark, "snowflake_revenue_report"))
-    fact = _fact_by_month(read_table(spark, base, "purchases"))
-    cat = dims["product_category"].join(dims["category_name"], "category_id").select(
-        "product_id", F.col("category_name").alias("category"))
-    return _rollup(fact.join(dims["customer_city"], "customer_id").join(cat, "product_id"))
+    store = TableStore(spark, run_folder(spark, "snowflake_revenue_report"))
+    normalize_dimensions(store, read_table(spark, base, "buyers"), read_table(spark, base, "products"))
+    joined = _fact_by_month(read_table(spark, base, "purchases"))
+    for table, key in (("customer_city", "customer_id"), ("city_entry", "city_entry_id"),
+                       ("product_category", "product_id"), ("category_name", "category_name_id")):
+        joined = joined.join(store.read(table), key)
+    return _rollup(joined)
 
 
 def clean_staging(spark: SparkSession, base: str) -> DataFrame:
@@ -115,9 +112,8 @@ def checked_orders(spark: SparkSession, base: str) -> DataFrame:
     unknown = (p.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
                .join(buyer_ids, "customer_id", "left_anti").withColumn("_unknown_customer", F.lit(True)))
     known_products = read_table(spark, base, "products").select("product_id", F.lit(True).alias("_known_product"))
-    per_order = p.groupBy("order_id").agg(F.count(F.lit(1)).alias("_copies"))
-    x = (skew_join(p, unknown, "customer_id", "left").join(known_products, "product_id", "left")
-         .join(per_order, "order_id", "left"))
+    x = (skew_join(p.withColumn("_copies", F.count("*").over(Window.partitionBy("order_id"))), unknown, "customer_id", "left")
+         .join(known_products, "product_id", "left"))
     rules = {
         "customer_not_null": F.col("customer_id").isNotNull(),
         "customer_known": F.col("_unknown_customer").isNull(),
@@ -136,11 +132,10 @@ def validate_rows(spark: SparkSession, base: str) -> DataFrame:
     One write splits the checked rows into ``status=valid`` and
     ``status=rejected`` folders; the counts are computed from the written copy.
     """
-    folder = run_folder(spark, "validate_rows")
+    store = TableStore(spark, run_folder(spark, "validate_rows"))
     checked = checked_orders(spark, base)
     status = F.when(F.size("failed_rules") == 0, F.lit("valid")).otherwise(F.lit("rejected"))
-    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{folder}/checked")
-    written = spark.read.parquet(f"{folder}/checked")
+    written = store.replace("checked", checked.withColumn("status", status), partition_by=["status"])
     return failure_counts(written.where(F.col("status") == "rejected"), list(ORDER_RULES))
 
 
@@ -263,6 +258,25 @@ def staff_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     return expand_hierarchy(read_table(spark, base, "staff").select("id", "manager_id"))
 
 
+def manager_span_of_control(spark: SparkSession, base: str) -> DataFrame:
+    """How many people each manager leads, directly and in total, and how many levels lie below."""
+    from salesflow.operators.hierarchy import subtree_totals
+    return subtree_totals(read_table(spark, base, "staff").select("id", "manager_id")).select(
+        "id", F.col("children").alias("direct_reports"), F.col("below").alias("total_reports"), "levels")
+
+
+MANAGER_SPAN_OF_CONTROL_SQL = """
+WITH RECURSIVE walk AS (
+  SELECT id AS member, manager_id AS up, 1 AS links FROM staff WHERE manager_id IN (SELECT id FROM staff)
+  UNION ALL
+  SELECT w.member, s.manager_id, w.links + 1 FROM walk w JOIN staff s ON w.up = s.id
+  WHERE s.manager_id IN (SELECT id FROM staff))
+SELECT up AS id, COUNT(*) FILTER (WHERE links = 1) AS direct_reports, COUNT(*) AS total_reports,
+       CAST(MAX(links) AS INTEGER) AS levels
+FROM walk GROUP BY up
+"""
+
+
 def expand_catalog_frame(catalog: DataFrame, variants: int = 10) -> DataFrame:
     """Expand a nested catalog into numbered product variants.
 

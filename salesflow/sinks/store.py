@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,19 +93,22 @@ class TableStore:
                 found[manifest["label"]] = version
         return found
 
-    def write(self, rows: DataFrame, fmt: str = "parquet", options: dict | None = None, read_options: dict | None = None,
-              partition_by: Iterable[str] = ()) -> dict:
-        """Write ``rows`` to a new folder; returns the entry that ``commit`` takes."""
+    def write(self, rows: DataFrame, fmt: str = "parquet", options: dict | None = None, partition_by: Iterable[str] = (),
+              writer: Callable[[DataFrame, str], None] | None = None) -> dict:
+        """Write ``rows`` to a new folder, by ``writer`` if given; returns the entry that ``commit`` takes."""
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.format(fmt).options(**(options or {})).partitionBy(*partition_by).save(f"{self.root}/{folder}")
-        return {"format": fmt, "options": read_options or {}, "schema": rows.schema.json(), "parts": {WHOLE: folder}}
+        if writer:
+            writer(rows, f"{self.root}/{folder}")
+        else:
+            rows.write.format(fmt).options(**(options or {})).partitionBy(*partition_by).save(f"{self.root}/{folder}")
+        return {"format": fmt, "schema": rows.schema.json(), "parts": {WHOLE: folder}}
 
     def write_parts(self, rows: DataFrame, part: Column) -> dict:
         """As ``write``, for a table in parts that can be replaced one by one; ``part`` names each row's part."""
         folder = f"data/{uuid.uuid4().hex}"
         rows.withColumn("part", part.cast("string")).write.partitionBy("part").parquet(f"{self.root}/{folder}")
         names = [name for name in self.files.names(f"{self.root}/{folder}") if name.startswith("part=")]
-        return {"format": "parquet", "options": {}, "schema": rows.schema.json(),
+        return {"format": "parquet", "schema": rows.schema.json(),
                 "parts": {name[len("part="):]: f"{folder}/{name}" for name in names}}
 
     def commit(self, tables: dict[str, dict], label: str | None = None, after: dict | None = None, **more) -> int:
@@ -139,6 +142,10 @@ class TableStore:
         now = self.manifest()
         return self.commit(old["tables"], old["label"], {"version": now["version"], "tables": {}}, restores=old.get("restores", version))
 
+    def paths(self, name: str, version: int | None = None) -> list[str]:
+        """Folders that hold table ``name``, for readers with options of their own."""
+        return [f"{self.root}/{folder}" for folder in self.manifest(version)["tables"][name]["parts"].values()]
+
     def read(self, name: str, version: int | None = None, parts: Iterable[str] | None = None) -> DataFrame:
         """Table ``name`` as of a version; of a table in parts, only ``parts`` if they are given."""
         manifest = self.manifest(version)
@@ -149,7 +156,7 @@ class TableStore:
         wanted = entry["parts"].values() if parts is None else [entry["parts"][p] for p in dict.fromkeys(parts) if p in entry["parts"]]
         if not wanted:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema).format(entry["format"]).options(**entry["options"])
+        reader = self.spark.read.schema(schema).format(entry["format"])
         return reader.load([f"{self.root}/{folder}" for folder in wanted]).select(*schema.names)
 
     def unused_folders(self) -> list[str]:

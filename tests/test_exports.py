@@ -9,6 +9,7 @@ import pytest
 from salesflow.plans import exports as e
 from salesflow.plans import till_reports as t
 from salesflow.plans.order_reports import SQL_ORDER_DAY
+from salesflow.sinks.store import TableStore
 from tests.conftest import duck_for
 from tests.oracle import assert_same_rows, spark_rows
 
@@ -35,15 +36,16 @@ def test_round_trips(spark, sf001, odd, which, query, sql):
     assert_same_rows(query(spark, base), duck_for(base), sql)
 
 
-def test_export_copies_equal(spark, odd, tmp_path):
+def test_export_copies_equal_and_replace_earlier_ones(spark, odd, tmp_path):
     from salesflow.sinks import files
-    parent = str(tmp_path / "export")
-    rows = spark_rows(e.enriched_sales_export(spark, odd, out=parent))
-    (run,) = os.listdir(parent)
-    out = os.path.join(parent, run)
-    assert sorted(spark_rows(spark.read.parquet(f"{out}/parquet")), key=repr) == sorted(rows, key=repr)
-    assert sorted(spark_rows(files.read_json_lines(spark, f"{out}/json", e.ENRICHED_SCHEMA)), key=repr) == sorted(rows, key=repr)
-    assert sorted(spark_rows(files.read_csv(spark, f"{out}/csv", e.ENRICHED_SCHEMA)), key=repr) == sorted(rows, key=repr)
+    out = str(tmp_path / "export")
+    e.enriched_sales_export(spark, odd, out=out)
+    rows = sorted(spark_rows(e.enriched_sales_export(spark, odd, out=out)), key=repr)
+    store = TableStore(spark, out)
+    assert len(rows) == duck_for(odd).execute("SELECT COUNT(*) FROM receipts").fetchone()[0]
+    assert sorted(spark_rows(store.read("sales")), key=repr) == rows
+    assert sorted(spark_rows(files.read_json_lines(spark, store.paths("sales_json")[0], e.ENRICHED_SCHEMA)), key=repr) == rows
+    assert sorted(spark_rows(files.read_csv(spark, store.paths("sales_csv")[0], e.ENRICHED_SCHEMA)), key=repr) == rows
 
 
 def test_land_star_csv(spark, odd):
@@ -131,25 +133,26 @@ def test_day_emptied_by_a_correction_leaves_the_table(spark, tmp_path):
     rows = [(1, 7, 3, 1, "2024-03-4", 10.0, t0), (2, 7, 3, 2, "2024-03-5", 20.0, t0),
             (2, 7, 3, 2, "2024-03-6", 20.0, t0 + dt.timedelta(days=2))]
     batch = spark.createDataFrame(rows, increments.schemas.PURCHASES)
-    orders, revenue, work = (str(tmp_path / n) for n in ("orders", "revenue", "work"))
+    store = TableStore(spark, str(tmp_path / "orders"))
     first = batch.where(F.col("ingested_at") == t0)
-    for part in (first, batch.subtract(first), batch.subtract(first)):
-        increments.load_increment(spark, part, orders, revenue, work)
-    got = sorted((r.order_day.isoformat(), r.orders, str(r.revenue))
-                 for r in increments.read_daily_revenue(spark, revenue).collect())
+    for part in (first, batch.subtract(first), batch.subtract(first), batch.limit(0)):
+        increments.load_increment(store, part, rows_per_range=1)
+    got = sorted((r.order_day.isoformat(), r.orders, str(r.revenue)) for r in store.read("daily_revenue").collect())
     assert got == [("2024-03-04", 1, "10.00"), ("2024-03-06", 1, "20.00")]
 
-def test_merge_any_order_and_twice(spark, odd, tmp_path):
+
+def test_windows_in_any_order_and_twice(spark, odd, tmp_path):
     from salesflow.plans import increments
     from salesflow.plans.order_reports import DEDUP_LATEST_ORDERS_SQL
     from salesflow.sources.tables import read_table
     p = read_table(spark, odd, "purchases")
     spans = increments.time_windows(p, "ingested_at", 3)
-    target, work = str(tmp_path / "t"), str(tmp_path / "w")
+    store = TableStore(spark, str(tmp_path / "t"))
     for start, end in [spans[2], spans[0], spans[0], spans[1]]:
-        increments.merge_batch(spark, p.where(increments.in_window("ingested_at", start, end)), target, work)
-    got = spark.read.parquet(target).select(*increments.ORDER_COLUMNS)
-    assert_same_rows(got, duck_for(odd), DEDUP_LATEST_ORDERS_SQL)
+        increments.load_increment(store, p.where(increments.in_window("ingested_at", start, end)), rows_per_range=500)
+    assert len(store.manifest()["tables"]["orders"]["parts"]) > 3
+    assert_same_rows(store.read("orders"), duck_for(odd), DEDUP_LATEST_ORDERS_SQL)
+    assert_same_rows(store.read("daily_revenue"), duck_for(odd), increments.DAILY_INCREMENTAL_LOAD_SQL)
 
 
 def test_json_array_files_are_bounded_arrays(spark, sf001, tmp_path):
@@ -160,7 +163,7 @@ def test_json_array_files_are_bounded_arrays(spark, sf001, tmp_path):
     n = duck_for(sf001).execute("SELECT COUNT(*) FROM buyers").fetchone()[0]
     assert back.count() == n
     total = 0
-    for path in glob.glob(f"{parent}/*/part-*"):
+    for path in glob.glob(f"{parent}/data/*/part-*"):
         with open(path, encoding="utf-8") as fh:
             text = fh.read().strip()
         if not text:

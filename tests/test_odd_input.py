@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from salesflow.functions.orders_json import is_object, parsed_body
 from salesflow.operators.joins import skew_join
 from salesflow.operators.keys import stored_keys
-from salesflow.plans.increments import ORDER_COLUMNS, merge_batch
+from salesflow.plans.increments import ORDER_COLUMNS, load_increment
+from salesflow.sinks.store import TableStore
 from salesflow.sources import landed
 
 
@@ -52,11 +53,11 @@ def test_merging_an_empty_batch_changes_nothing(spark, tmp_path):
     line = {"order_id": 7, "ingested_at": at, "customer_id": 1, "product_id": 2, "quantity": 1}
     from salesflow import schemas
     batch = spark.createDataFrame([tuple(line.get(c) for c in ORDER_COLUMNS)], schemas.PURCHASES)
-    target, work = f"{tmp_path}/orders", f"{tmp_path}/work"
-    merge_batch(spark, batch.limit(0), target, work)
-    merge_batch(spark, batch, target, work)
-    merge_batch(spark, batch.limit(0), target, work)
-    assert [r.order_id for r in spark.read.parquet(target).collect()] == [7]
+    store = TableStore(spark, f"{tmp_path}/orders")
+    for part in (batch.limit(0), batch, batch.limit(0)):
+        load_increment(store, part)
+    assert [r.order_id for r in store.read("orders").collect()] == [7] and store.read("daily_revenue").count() == 0
+    assert store.versions() == [1]
 
 
 def test_rows_without_a_key_keep_their_place_in_a_left_join(spark):

@@ -6,6 +6,7 @@ import pytest
 
 from salesflow.plans import customers as c
 from salesflow.plans import warehouse as w
+from salesflow.sinks.store import TableStore
 from tests.conftest import duck_for
 from tests.oracle import assert_same_rows
 
@@ -33,9 +34,24 @@ def test_matches_reference_sql(spark, sf001, odd, which, query, sql):
 
 def test_layered_build_keeps_keys_between_runs(spark, sf001, tmp_path):
     wh = str(tmp_path / "warehouse")
-    first = w.layered_star_build(spark, sf001, warehouse=wh)
-    second = w.layered_star_build(spark, sf001, warehouse=wh)
-    assert sorted(map(tuple, first.collect()), key=repr) == sorted(map(tuple, second.collect()), key=repr)
-    v1 = dict(spark.read.parquet(f"{wh}/dims/buyer_keys/version=1").select("customer_id", "customer_sk").collect())
-    v2 = dict(spark.read.parquet(f"{wh}/dims/buyer_keys/version=2").select("customer_id", "customer_sk").collect())
-    assert v1 == v2
+
+    def build():
+        report = w.layered_star_build(spark, sf001, warehouse=wh)
+        keys = TableStore(spark, f"{wh}/dims/buyer_keys").read("keys")
+        return sorted(map(tuple, report.collect()), key=repr), dict(keys.select("customer_id", "customer_sk").collect())
+
+    assert build() == build()
+
+
+def test_normalized_tables_join_back_to_every_buyer(spark, tmp_path):
+    # Made-up buyers: one city in two countries, one without country, and buyers without a city.
+    places = [("York", "UK"), ("York", "US"), ("York", None), (None, None), (None, "UK"), ("York", "UK")]
+    buyers = spark.createDataFrame([(k, *place) for k, place in enumerate(places)], "customer_id long, city string, country string")
+    products = spark.createDataFrame([(1, "Toys"), (2, "toys"), (3, None)], "product_id long, category string")
+    store = TableStore(spark, str(tmp_path))
+    w.normalize_dimensions(store, buyers, products)
+    assert store.read("city_entry").count() == 5
+    back = store.read("customer_city").join(store.read("city_entry"), "city_entry_id").select("customer_id", "city", "country")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, buyers.collect()))
+    back = store.read("product_category").join(store.read("category_name"), "category_name_id").select("product_id", "category")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, products.collect()))
