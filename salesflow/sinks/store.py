@@ -106,7 +106,9 @@ class TableStore:
     def write_parts(self, rows: DataFrame, part: Column) -> dict:
         """As ``write``, for a table in parts that can be replaced one by one; ``part`` names each row's part."""
         folder = f"data/{uuid.uuid4().hex}"
-        rows.withColumn("part", part.cast("string")).write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        # Each part comes from few tasks, unless it is large.
+        dealt = rows.withColumn("part", part.cast("string")).hint("rebalance", "part")
+        dealt.write.partitionBy("part").parquet(f"{self.root}/{folder}")
         names = [name for name in self.files.names(f"{self.root}/{folder}") if name.startswith("part=")]
         return {"format": "parquet", "schema": rows.schema.json(),
                 "parts": {name[len("part="):]: f"{folder}/{name}" for name in names}}
