@@ -90,14 +90,15 @@ def license_spans(documents: DataFrame) -> DataFrame:
     votes = (pairs.join(F.broadcast(phrase_pairs(documents.sparkSession)), "pair", "left")  # a few hundred rows
              .where("phrase IS NOT NULL OR n_words IS NOT NULL")
              .groupBy("doc_id", "row", *phrase, (F.col("place") - F.col("at")).alias("diagonal"))
-             .agg(F.max("n_words").alias("n_words"), F.count("*").alias("votes"),
+             .agg(F.max("n_words").alias("n_words"), F.bit_or(F.expr("shiftleft(1L, at)")).alias("votes"),
                   F.min("place").alias("first_word"), F.max(F.col("place") + 2).alias("end_word")))
     along = Window.partitionBy("row", "phrase").orderBy("diagonal")
     apart = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > SHIFT), F.lit(True))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
+    # Votes are a bit for each place in the phrase, so a repeated part of a phrase counts once.
+    share = F.col("votes") / F.col("pairs")
     return (votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(along))
             .groupBy("doc_id", "row", *phrase, "span")
-            .agg(F.max("n_words").alias("n_words"), F.sum("votes").alias("votes"),
+            .agg(F.max("n_words").alias("n_words"), F.bit_count(F.bit_or("votes")).alias("votes"),
                  F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"))
             .withColumn("share", share)
             .where(F.col("phrase").isNull() | F.when(F.col("exact"), F.col("share") == 1).otherwise(

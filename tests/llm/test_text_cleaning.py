@@ -121,3 +121,11 @@ def test_benchmark_items_are_found_whole_and_reordered(spark):
     got = {r.doc_id: (r.item_id, r.coverage, r.n_tiles, r.longest) for r in benchmark_hits(frame, items).collect()}
     assert got == {1: (1, 1.0, 1, 40), 2: (1, 1.0, 2, 20), 7: (1, 1.0, 1, 40)}
     assert benchmark_hits(frame, items.limit(0)).count() == benchmark_hits(frame.limit(0), items).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made-up items of fewer words than a seed has, and one without spaces.
+    items = spark.createDataFrame([(1, "seven blue doors"), (2, "今天天气很好我们去公园散步吧"), (3, "")], "item_id long, text string")
+    texts = [(1, "He saw Seven blue, doors."), (2, "seven doors, blue"), (3, "他说:今天天气很好我们去公园散步吧。"), (4, "今天下雨"), (5, None)]
+    got = benchmark_hits(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id, r.coverage) for r in got} == {(1, 1, 1.0), (3, 2, 1.0)}

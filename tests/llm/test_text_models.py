@@ -53,6 +53,12 @@ def test_chunks_cover_every_window():
     assert all(data[i:i + quality.WIDTH].tobytes() in held for i in range(257, 1000 - quality.WIDTH + 1))
 
 
+def test_repeated_part_of_a_phrase_is_no_license(spark):
+    texts = spark.createDataFrame([(1, "cc by cc by cc by"), (1, "cc by cc by cc by"), (2, "licensed under cc by")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.labels) for r in licenses.license_labels(texts).collect()) == [(1, ""), (1, ""), (2, "cc")]
+    assert licenses.license_labels(texts.limit(0)).collect() == []
+
+
 def test_license_names_and_statements(spark):
     texts = {1: "Released under the MIT-License. mit license", 2: "gnu General Public License, apache\nLICENSE", 3: None, 4: "",
              5: "licenSed under CC BY-NC 4.0", 6: "mit licenses", 7: "the license is mit",
@@ -111,11 +117,32 @@ def test_chat_log_is_folded_and_read_back(spark):
     ("<style>@media print{.nav{display:none}} .ad{display:none}</style><p class=nav>menu<p class=ad>no", "menu"),
     ("<style>@media (max-width:600px){.a{display:none}} @media screen{.b{display:none}}</style><p class=a>wide<p class=b>no", "wide"),
     ("<style media=print>.nav{display:none}</style><p class=nav>menu", "menu"),
+    ("<style>.m{display:none}@media (min-width:800px){.m{display:block}}</style><p class=m>menu", "menu"),
+    ("<style>#a{display:none}p{display:block}</style><p id=a>no<p>yes", "yes"),
+    ("<style>.m{display:none!important}.m{display:block}</style><p class=m>no", ""),
+    ("<div style='visibility:hidden'>no<b style='visibility:visible'>yes</b></div>", "yes"),
+    ("<p style='display:none;display:block'>yes<p style='backface-visibility:hidden'>too", "yes\n\ntoo"),
+    ("<style>div.ad{display:none}</style><div class=ad>no</div><p class=ad>yes", "yes"),
+    ("<style>.x .ad, .y > i{display:none}</style><div class=x><p><b class=ad>no</b>a</p></div><b class=ad>b</b>"
+     "<div class=y><i>no</i><b><i>c</i></b></div>", "a\n\nb\nc"),
+    ("<style>a:hover{display:none}</style><a>link</a>", "link"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tr><td><ul><li>one<li>two</ul><td>x</table>", "- one  x\n- two"),
+    ("<ol start=5><li>a<li>b</ol>", "5. a\n6. b"),
 ])
 def test_visible_text(html, text):
     assert htmltext.visible_text(html) == text
 
 
+def test_text_of_pages(spark):
+    # Made-up pages with columns whose names the operator uses itself.
+    rows = [(1, "old", "<p>a"), (1, "old", "<p>a"), (2, None, None), (3, "", "<p>" + "long " * 100_000), (None, "x", "<b>b")]
+    got = htmltext.extract_text(spark.createDataFrame(rows, "page_id long, text string, html string"))
+    assert got.columns == ["page_id", "text"]
+    assert sorted(((r.page_id or 0), len(r.text)) for r in got.collect()) == [(0, 1), (1, 1), (1, 1), (2, 0), (3, 499_999)]
+    assert htmltext.extract_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
+
+
 def test_packing_is_whole_and_dense(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
