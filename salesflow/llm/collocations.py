@@ -32,7 +32,7 @@ UNKNOWN = "und"
 STOPS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 INSIDE = ~(STOPS | np.isin(np.arange(256), [*b" \t"]))
 #: Bytes of text in a shard; longer texts are shards of their own.
-SHARD = 1 << 22
+SHARD = 1 << 21
 #: The bitmap of frequent phrases has at most this many bits (32 MB).  Beyond it more rare phrases pass.
 MOST_BITS = 1 << 28
 #: Parts of a language's phrases that are ranked on their own first.
