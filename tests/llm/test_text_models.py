@@ -72,6 +72,20 @@ def test_license_names_and_statements(spark):
     assert got[6][1:] == got[7][1:] == (0, None, None, "", "", 0.0)
 
 
+def test_near_fingerprints_equal_brute_force(spark):
+    # Made-up fingerprints: a few random ones, each with up to ten of its bits flipped.
+    draw = random.Random(5)
+    prints = [center ^ sum(1 << k for k in draw.sample(range(128), draw.randrange(11)))
+              for center in (draw.getrandbits(128) for _ in range(6)) for _ in range(40)]
+    rows = [(k, f"{x:032x}") for k, x in enumerate(prints)] + [(1000, f"{prints[0]:032x}"), (1001, None)]
+    frame = spark.createDataFrame(rows, "doc_id int, fingerprint string")
+    for radius in (3, simhash.RADIUS):
+        got = {tuple(r) for r in simhash.near_counts(frame, frame.where("doc_id % 7 = 0 OR doc_id > 999"), "doc_id", radius).collect()}
+        distinct = {int(x, 16) for _, x in rows if x}
+        assert got == {(k, sum(0 < (int(x, 16) ^ y).bit_count() <= radius for y in distinct) if x else 0)
+                       for k, x in rows if k % 7 == 0 or k > 999}
+
+
 def test_fingerprints_follow_likeness(spark):
     a, b = (invented("xa", k, 300).split() for k in (1, 2))
     texts = {1: " ".join(a), 2: " ".join(a).upper(), 3: " ".join(a[:150] + b[:150]), 4: " ".join(b), 5: None, 6: "", 7: "one"}
