@@ -67,23 +67,29 @@ def scd_type1(snapshot: DataFrame, changes: DataFrame, attrs: Sequence[str] = AT
     return latest_image(snapshot, changes, attrs, keep_deletes=False).select(KEY, *attrs)
 
 
-def apply_changes(state: DataFrame, changes: DataFrame, attrs: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """Merge a batch of changes into a state with tombstones.
+def changed_rows(changes: DataFrame, attrs: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """Changes as rows of a state with tombstones (``merge_state``); a key may have several."""
+    return changes.select(KEY, F.lit(1).alias("_src"), "seq", "op", *attrs, F.lit(None).cast("string").alias("created_date"))
+
+
+def merge_state(rows: DataFrame, attrs: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """One row per key from the rows of any number of states.
 
-    ``state`` has one row per key: key, ``_src`` (0 snapshot row, 1 change),
-    ``seq``, ``op``, the attributes and ``created_date``.  The highest
-    (``_src``, ``seq``) wins, so deletes persist against older changes that
-    arrive later, and applying a batch twice changes nothing.
+    A state has for each key ``_src`` (0 snapshot row, 1 change), ``seq``, ``op``, the attributes and ``created_date``.  The
+    highest (``_src``, ``seq``) wins, so deletes persist against older changes that arrive later.  States may be merged in
+    any order, any grouping and repeatedly, with the same result.
     """
-    ch = changes.select(KEY, F.lit(1).alias("_src"), "seq", "op", *attrs,
-                        F.lit(None).cast("string").alias("created_date"))
-    cand = state.select(KEY, "_src", "seq", "op", *attrs, "created_date").unionByName(ch)
-    merged = cand.groupBy(KEY).agg(
+    merged = rows.groupBy(KEY).agg(
         F.max_by(F.struct("_src", "seq", "op", *attrs), F.struct("_src", "seq")).alias("_w"),
         F.max("created_date").alias("created_date"))
     return merged.select(KEY, "_w.*", "created_date")
 
 
+def apply_changes(state: DataFrame, changes: DataFrame, attrs: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """Merge a batch of changes into a state (``merge_state``); applying a batch twice changes nothing."""
+    return merge_state(state.select(KEY, "_src", "seq", "op", *attrs, "created_date").unionByName(changed_rows(changes, attrs)), attrs)
+
+
 def initial_state(snapshot: DataFrame, attrs: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """A change-apply state holding only the snapshot rows."""
     return snapshot.select(KEY, F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("seq"),

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
+from salesflow.sinks.runs import FANOUT, MergedRuns
 from salesflow.sinks.store import ConcurrentCommit, TableStore
 from salesflow.workspace import run_folder
 
@@ -65,3 +69,25 @@ def test_parts_append_and_empty_tables(spark, store):
     assert store.replace("none", spark.range(0)).count() == 0
     store.append("log", spark.range(2))
     assert ids(store.append("log", spark.range(2, 4))) == [0, 1, 2, 3]
+
+
+def test_runs_add_up_to_the_newest_row_of_each_key(spark, tmp_path):
+    def newest(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    draw, store = random.Random(3), TableStore(spark, str(tmp_path))
+    table, want = MergedRuns(store, "t", newest), {k: 0 for k in range(5000)}
+    assert not table.exists()
+    table.add(spark.createDataFrame(list(want.items()), "k int, v int"))
+    (first,) = store.paths("t")
+    for number in range(1, 20):
+        batch = [(draw.randrange(6000), draw.randrange(50)) for _ in range(10)] if number != 5 else []
+        rows = spark.createDataFrame(batch, "k int, v int")
+        table.add(rows)
+        if number % 6 == 0:
+            table.add(rows)  # delivered again
+        for k, v in batch:
+            want[k] = max(v, want.get(k, v))
+        assert first in store.paths("t") and len(store.paths("t")) < 3 * FANOUT
+    assert {r.k: r.v for r in table.read().collect()} == want
+    assert table.read(1).count() == 5000 and len(store.versions()) == 23
