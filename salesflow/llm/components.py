@@ -13,12 +13,22 @@ from pyspark.sql import functions as F
 from salesflow.workspace import shared_root
 
 
-def _star(edges: DataFrame, larger: bool) -> DataFrame:
-    """One step over edges (a, b) with a > b; gives edges of the same kind, which may repeat."""
+#: A node with more than one in this many of all links has them spread over as many tasks.
+SPREAD = 256
+
+
+def _star(edges: DataFrame, larger: bool, links: int) -> DataFrame:
+    """One step over ``links`` edges (a, b) with a > b; gives edges of the same kind, which may repeat.
+
+    The smallest neighbours of the few nodes with very many links are found first and broadcast (2 * SPREAD rows at most).
+    """
     ends = edges.select(F.col("a").alias("node"), F.col("b").alias("other"))
     if larger:
         ends = ends.unionAll(edges.select(F.col("b").alias("node"), F.col("a").alias("other")))
-    rooted = ends.withColumn("root", F.least("node", F.min("other").over(Window.partitionBy("node"))))
+    hubs = ends.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n")).where(F.col("n") > links / SPREAD)
+    piece = F.when(F.col("least").isNotNull(), F.pmod(F.xxhash64("other"), F.lit(SPREAD)))
+    least = F.coalesce("least", F.min("other").over(Window.partitionBy("node", piece)))
+    rooted = ends.join(F.broadcast(hubs.drop("n")), "node", "left").select("node", "other", F.least("node", least).alias("root"))
     if larger:
         return rooted.where("other > node").select(F.col("other").alias("a"), F.col("root").alias("b"))
     return rooted.select(F.explode(F.array("other", "node")).alias("a"), F.col("root").alias("b")).where("a > b")
@@ -33,9 +43,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where("a IS NOT NULL AND b IS NOT NULL")
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     now = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    now, mark = now.checkpoint(), None
+    now = now.checkpoint()
+    mark = (now.count(), None)
     while True:
-        now = _star(_star(now, larger=True), larger=False).distinct().checkpoint()
+        now = _star(_star(now, True, mark[0]), False, mark[0]).distinct().checkpoint()
         row = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if tuple(row) == mark:
             break

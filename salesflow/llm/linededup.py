@@ -1,22 +1,25 @@
 """Dropping lines that many documents share.
 
 What is known of each line's key (in how many documents it stands, and the largest document id among them) is kept in
-runs: Parquet tables sorted by key.  Each batch of documents adds one run to level 0.  When a level holds ``fanout``
-runs, they are merged into one run of the next level, so there are few runs however many batches came.  Documents are
-then joined with the runs, and lose the lines whose key is too common, save in the document that keeps them.
+runs: tables sorted by key.  Each batch of documents is joined with the runs as it comes.  Keys of which they know enough
+already are left out, and the others become a run of level 0.  When a level holds ``fanout`` runs, they are merged into one
+run of the next level, so there are few runs however many batches came.  Documents are then joined with the common keys, and
+lose those lines, save in the document that keeps them.  Runs kept in a folder of the caller's also serve later tables.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesflow.llm import textbytes
+from salesflow.sinks.store import TableStore
 from salesflow.sources.tables import read_table
 from salesflow.workspace import run_folder
 
@@ -48,39 +51,66 @@ def line_keys(documents: DataFrame, shortest: int) -> DataFrame:
 
 
 class LineRuns:
-    """Levelled sorted runs of line keys in a shared folder."""
+    """Levelled sorted runs of line keys in a table store.
 
-    def __init__(self, spark: SparkSession, folder: str, fanout: int = 4):
-        self.spark, self.folder, self.fanout = spark, folder, fanout
+    What ``add`` writes belongs to the store once ``commit`` is called, so a job that is killed before leaves the runs as they were.
+    """
+
+    TABLE = "line_keys"
+
+    def __init__(self, store: TableStore, shortest: int, least_docs: int, fanout: int = 4):
+        self.store, self.least_docs, self.fanout = store, least_docs, fanout
+        self.before = store.manifest()
+        self.rules = {"shortest": shortest, "least_docs": least_docs}
+        if self.before["tables"] and self.before["rules"] != self.rules:
+            raise ValueError(f"the runs in {store.root} were made with {self.before['rules']}")
+        self.entry = self.before["tables"].get(self.TABLE)
         self.levels: list[list[str]] = []
-        self.written = 0
+        for name, folder in (self.entry or {"parts": {}})["parts"].items():
+            self._place(int(name.split("-")[0]), folder)
 
     def add(self, keys: DataFrame) -> None:
-        """Add a batch of (doc_id, key), as a run of its own; merge the levels that are full then."""
-        self._put(0, keys.groupBy("key").agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("keeper")))
+        """Add what the runs don't know yet of a batch of (doc_id, key); merge the levels that are full then.
+
+        A key that stands in ``least_docs`` documents is common, whatever comes later.  Only a larger doc_id is news of it.
+        """
+        found = keys.groupBy("key").agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("keeper"))
+        if self.entry:
+            settled = self.common().withColumnRenamed("keeper", "known")
+            found = found.join(settled, (found.key == settled.key) & (found.keeper <= settled.known), "left_anti")
+        self._write(0, found)
         level = 0
         while len(self.levels[level]) >= self.fanout:
-            self._put(level + 1, self._merged(self.levels[level]))
-            self.levels[level] = []
+            full, self.levels[level] = self.levels[level], []
+            self._write(level + 1, self._merged(full))
             level += 1
 
-    def known(self) -> DataFrame:
-        """Every key with its number of documents and its largest doc_id."""
-        return self._merged([path for level in self.levels for path in level])
+    def common(self) -> DataFrame:
+        """The keys that stand in ``least_docs`` documents or more, each with its largest doc_id."""
+        known = self._merged([folder for level in self.levels for folder in level])
+        return known.where(F.col("docs") >= self.least_docs).select("key", "keeper")
 
-    def _put(self, level: int, run: DataFrame) -> None:
-        path = f"{self.folder}/run-{self.written}"
-        run.sortWithinPartitions("key").write.parquet(path)
-        self.written += 1
+    def commit(self) -> None:
+        """Keep the runs for later tables, in one step."""
+        parts = {f"{level}-{k}": folder for level, folders in enumerate(self.levels) for k, folder in enumerate(folders)}
+        self.store.commit({self.TABLE: {**self.entry, "parts": parts}}, after=self.before, rules=self.rules)
+
+    def _place(self, level: int, folder: str) -> None:
         self.levels += [[] for _ in range(level + 1 - len(self.levels))]
-        self.levels[level].append(path)
+        self.levels[level].append(folder)
+
+    def _write(self, level: int, run: DataFrame) -> None:
+        self.entry = self.store.write(run.sortWithinPartitions("key"))
+        self._place(level, *self.entry["parts"].values())
 
-    def _merged(self, paths: list[str]) -> DataFrame:
-        runs = reduce(DataFrame.unionAll, [self.spark.read.parquet(path) for path in paths])
+    def _merged(self, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(self.entry["schema"]))
+        runs = self.store.spark.read.schema(schema).parquet(*(f"{self.store.root}/{folder}" for folder in folders))
         return runs.groupBy("key").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
 
 
-def drop_common_lines(documents: DataFrame, shortest: int = 20, least_docs: int = 3, batches: int = 4) -> DataFrame:
+def drop_common_lines(documents: DataFrame, shortest: int = 20, least_docs: int = 3, batches: int = 4,
+                      runs: str | None = None) -> DataFrame:
     """Drop each line whose key stands in ``least_docs`` or more documents from all but the largest doc_id holding it.
 
     ``documents`` has doc_id and text.  Lines end at a line feed; shorter keys than ``shortest`` code points always stay.
@@ -88,6 +118,9 @@ def drop_common_lines(documents: DataFrame, shortest: int = 20, least_docs: int
     these names are replaced).  A null text counts as empty, which is one empty line, and becomes an empty text.  Rows
     with one doc_id count as one document.  A row without doc_id keeps its lines and doesn't count.  An empty table
     stays empty.
+
+    ``runs`` names a folder that keeps what is known of the lines from one table to the next, so that documents of earlier
+    tables count too.  Those were returned already and don't change any more.  Each document must come once only.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "line-dedup")
@@ -97,21 +130,23 @@ def drop_common_lines(documents: DataFrame, shortest: int = 20, least_docs: int
      .write.partitionBy("batch").parquet(staged))
     keys = spark.read.schema("doc_id {}, key binary, batch int".format(
         documents.schema["doc_id"].dataType.simpleString())).parquet(staged)
-    runs = LineRuns(spark, folder)
+    known = LineRuns(TableStore(spark, runs or f"{folder}/runs"), shortest, least_docs)
     for batch in range(batches):
-        runs.add(keys.where(F.col("batch") == batch))
+        known.add(keys.where(F.col("batch") == batch))
     # Written, so that the join reads both sides anew and Spark can split a key that many documents hold.
-    runs.known().where(F.col("docs") >= least_docs).select("key", "keeper").write.parquet(f"{folder}/common")
+    known.common().write.parquet(f"{folder}/common")
+    known.commit()
     common = spark.read.parquet(f"{folder}/common")
+    mark = max(documents.columns, key=len) + "_drop"  # a name that no column has
     drops = (keys.join(common, "key").where(F.col("doc_id") != F.col("keeper"))
-             .groupBy("doc_id").agg(F.collect_set("key").alias("_drop")))
+             .groupBy("doc_id").agg(F.collect_set("key").alias(mark)))
     columns = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
-    marked = documents.select(*columns).join(drops, "doc_id", "left").select(*columns, "_drop")
+    marked = documents.select(*columns).join(drops, "doc_id", "left").select(*columns, mark)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in textbytes.slices(batches, "text"):
             texts, lines, dropped = [], [], []
-            for text, drop in zip(part.column("text").to_pylist(), part.column("_drop").to_pylist(), strict=True):
+            for text, drop in zip(part.column("text").to_pylist(), part.column(mark).to_pylist(), strict=True):
                 text, drop = text or "", set(drop or ())
                 own = text.encode().split(b"\n")
                 kept = [line for line in own if line_key(line, shortest) not in drop] if drop else own

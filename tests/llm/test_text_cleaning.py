@@ -101,6 +101,31 @@ def test_common_lines_stay_in_the_largest_document_only(spark):
     assert drop_common_lines(frame.limit(0)).count() == 0
 
 
+def test_common_lines_equal_brute_force(spark):
+    draw = random.Random(8)
+    lines = [f"line {k} is long enough to count" for k in range(60)]
+    rows = [(doc, "\n".join(draw.choices(lines, weights=range(1, 61), k=draw.randint(0, 5)))) for doc in range(150)]
+    held = {line: {doc for doc, text in rows if line in text.split("\n")} for line in lines}
+    want = {doc: [line for line in text.split("\n") if not line or len(held[line]) < 3 or doc == max(held[line])] for doc, text in rows}
+    frame = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, _drop string")
+    for batches in (1, 6):
+        got = drop_common_lines(frame, batches=batches)
+        assert got.columns == ["doc_id", "text", "_drop", "n_lines", "n_dropped"]
+        assert {r.doc_id: r.text for r in got.collect()} == {doc: "\n".join(left) for doc, left in want.items()}
+
+
+def test_lines_of_earlier_tables_count(spark, tmp_path):
+    line, other = "a line that comes back in every table", "a line that only the first table has"
+    tables = [[(1, line), (2, other)], [(3, line)], [(9, line), (4, f"{line}\nown")], [(5, line), (10, line)], []]
+    left = []
+    for table in tables:
+        frame = spark.createDataFrame(table, "doc_id long, text string")
+        left.append({r.doc_id: r.text for r in drop_common_lines(frame, batches=2, runs=str(tmp_path)).collect()})
+    assert left == [{1: line, 2: other}, {3: line}, {9: line, 4: "own"}, {5: "", 10: line}, {}]
+    with pytest.raises(ValueError, match="were made with"):
+        drop_common_lines(frame, least_docs=5, runs=str(tmp_path))
+
+
 def test_corpus_drops_documents_that_line_dedup_empties(spark):
     line = "a line that is long enough to count"
     rows = [(1, line), (2, f"{line}\n\n{line}"), (3, line), (4, ""), (5, f"{line}\nown")]
