@@ -13,25 +13,29 @@ from pyspark.sql import functions as F
 from salesflow.workspace import shared_root
 
 
-#: A node with more than one in this many of all links has them spread over as many tasks.
+#: A node with more than this many links, and more than one in this many of all links, has them spread over as many tasks.
 SPREAD = 256
 
 
-def _star(edges: DataFrame, larger: bool, links: int) -> DataFrame:
-    """One step over ``links`` edges (a, b) with a > b; gives edges of the same kind, which may repeat.
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("other")).unionAll(
+        edges.select(F.col("b").alias("node"), F.col("a").alias("other")))
 
-    The smallest neighbours of the few nodes with very many links are found first and broadcast (2 * SPREAD rows at most).
+
+def _round(edges: DataFrame, links: int) -> DataFrame:
+    """Both steps over ``links`` edges (a, b) with a > b; gives edges of the same kind.
+
+    The smallest neighbours of hubs are found first and broadcast (2 * SPREAD rows at most).  Small-star links each piece
+    of a hub's neighbours to the smallest of that piece.  That leaves a hub SPREAD of them at most, so later rounds join the pieces.
     """
-    ends = edges.select(F.col("a").alias("node"), F.col("b").alias("other"))
-    if larger:
-        ends = ends.unionAll(edges.select(F.col("b").alias("node"), F.col("a").alias("other")))
-    hubs = ends.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n")).where(F.col("n") > links / SPREAD)
+    hubs = F.broadcast(_ends(edges).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
+                       .where(F.col("n") > max(SPREAD, links / SPREAD)).select("node", "least"))
     piece = F.when(F.col("least").isNotNull(), F.pmod(F.xxhash64("other"), F.lit(SPREAD)))
-    least = F.coalesce("least", F.min("other").over(Window.partitionBy("node", piece)))
-    rooted = ends.join(F.broadcast(hubs.drop("n")), "node", "left").select("node", "other", F.least("node", least).alias("root"))
-    if larger:
-        return rooted.where("other > node").select(F.col("other").alias("a"), F.col("root").alias("b"))
-    return rooted.select(F.explode(F.array("other", "node")).alias("a"), F.col("root").alias("b")).where("a > b")
+    nearest = F.min("other").over(Window.partitionBy("node", piece))
+    large = _ends(edges).join(hubs, "node", "left").select("node", "other", F.least("node", F.coalesce("least", nearest)).alias("root"))
+    small = large.where("other > node").select(F.col("other").alias("node"), F.col("root").alias("other")).join(
+        hubs, "node", "left").select("node", "other", nearest.alias("root"))
+    return small.select(F.explode(F.array("other", "node")).alias("a"), F.col("root").alias("b")).where("a > b").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     now = now.checkpoint()
     mark = (now.count(), None)
     while True:
-        now = _star(_star(now, True, mark[0]), False, mark[0]).distinct().checkpoint()
+        now = _round(now, mark[0]).checkpoint()
         row = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if tuple(row) == mark:
             break

@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 import corpus_pipeline
+from salesflow.llm import components
 from salesflow.llm.components import connected_components
 from salesflow.llm.decontamination import benchmark_hits
 from salesflow.llm.linededup import drop_common_lines
@@ -89,6 +90,18 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert got == {k: 0 for k in range(41)} | {k: 100 for k in range(100, 160)} | {200: 200}
 
 
+def test_components_of_hubs_above_and_below_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(components, "SPREAD", 4)
+    draw = random.Random(2)
+    edges = [(5000, k) for k in range(100, 160)] + [(50, k) for k in range(200, 260)] + [(5000, 210), (6000, 7000)]
+    edges += [(draw.randrange(8000, 8200), draw.randrange(8000, 8200)) for _ in range(110)]
+    root = {node: node for edge in edges for node in edge}
+    for _ in root:
+        for a, b in edges:
+            root[a] = root[b] = min(root[a], root[b])
+    assert dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect())) == root
+
+
 def test_common_lines_stay_in_the_largest_document_only(spark):
     line, rare = "A line that many documents share", "a line that only two have, it stays"
     texts = {1: f"{line}\nshort\n{rare}", 2: f"\t{line.upper()} \nshort", 3: f"short\n{line}\n\n{line}", 4: f"short\n{rare}",
