@@ -41,7 +41,7 @@ def similar_names(names: DataFrame, edits: int = 2) -> DataFrame:
             if abs(a) + abs(b - a) + abs(longer - b) <= edits]
     shorter = _keys(names, parts, [(i, j, 0, 0, 0) for i, j in pieces]).withColumnRenamed("name", "name_a")
     longer = _keys(names, parts, ways).withColumnRenamed("name", "name_b")
-    return (shorter.join(longer, ["city", "key"])
+    return (shorter.join(longer.hint("merge"), ["city", "key"])
             .where("length(name_a) < length(name_b) OR name_a < name_b")
             .withColumn("distance", F.levenshtein("name_a", "name_b", edits)).where("distance >= 0")
             .select("city", "name_a", "name_b", "distance").distinct())
@@ -51,19 +51,20 @@ def likely_duplicate_customers(spark: SparkSession, base: str, edits: int = 2) -
     """Pairs of customers with one email, or with one city and names that at most ``edits`` changed characters tell apart.
 
     Case and extra white space don't matter.  Missing or blank emails and cities equal nothing; a missing name is like no other.
-    ``name_distance`` is also given when only the emails are equal.
+    ``name_distance`` is also given when only the emails are equal.  No side of a join is small for good: all grow with the
+    customers.  So they are merged by key in the tasks, rather than gathered in Spark's driver to be broadcast.
     """
     buyers = read_table(spark, base, "buyers").select(
         "customer_id", F.lower(collapse_spaces("customer_name")).alias("name"), fold_key("email").alias("email"), fold_key("city").alias("city"))
     a = buyers.select(*(F.col(c).alias(c if c == "email" else f"{c}_a") for c in buyers.columns))
     b = buyers.select(*(F.col(c).alias(c if c == "email" else f"{c}_b") for c in buyers.columns))
-    by_email = a.join(b, "email").where("customer_id_a < customer_id_b").select(
+    by_email = a.join(b.hint("merge"), "email").where("customer_id_a < customer_id_b").select(
         "customer_id_a", "customer_id_b", F.lit(True).alias("same_email"), F.levenshtein("name_a", "name_b").alias("distance"))
 
     names = buyers.where("city IS NOT NULL AND name IS NOT NULL").select("city", "name").distinct()
     alike = similar_names(names, edits).unionAll(names.select("city", "name", "name", F.lit(0)))
-    by_name = (alike.join(a.select("customer_id_a", F.col("city_a").alias("city"), "name_a"), ["city", "name_a"])
-               .join(b.select("customer_id_b", F.col("city_b").alias("city"), "name_b"), ["city", "name_b"])
+    by_name = (alike.join(a.select("customer_id_a", F.col("city_a").alias("city"), "name_a").hint("merge"), ["city", "name_a"])
+               .join(b.select("customer_id_b", F.col("city_b").alias("city"), "name_b").hint("merge"), ["city", "name_b"])
                .where("customer_id_a < customer_id_b OR name_a <> name_b AND customer_id_a <> customer_id_b")
                .select(F.least("customer_id_a", "customer_id_b"), F.greatest("customer_id_a", "customer_id_b"), F.lit(False), "distance"))
     return by_email.unionAll(by_name).groupBy(F.col("customer_id_a").alias("customer_a"), F.col("customer_id_b").alias("customer_b")).agg(

@@ -37,3 +37,11 @@ def test_no_similar_pair_is_missed(spark, edits):
     want = {(city, frozenset(pair), distance(*pair)) for pair in combinations(names, 2) for city in ("oslo", "rome")
             if abs(len(pair[0]) - len(pair[1])) <= edits and distance(*pair) <= edits}
     assert set(got) == want and len(got) == len(want)
+
+
+def test_customers_are_not_gathered_to_be_broadcast(spark, sf001, capsys):
+    pairs = duplicates.likely_duplicate_customers(spark, sf001)
+    pairs.collect()
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
