@@ -47,10 +47,14 @@ def load_csv_tables(store: TableStore, landed: dict[str, str], declared: dict[st
         typed = F.struct(*(typed_field(F.col(f.name), f.dataType).alias(f.name) for f in schema))
         checked = texts.select(F.struct("*").alias("fields"), typed.alias("typed"))
         good = reduce(Column.__and__, (F.col(f"fields.{c}").isNull() | F.col(f"typed.{c}").isNotNull() for c in schema.names))
-        tables[name] = store.write(checked.where(good).select("typed.*"))
-        bad = checked.where(~good).select(F.lit(name).alias("table_name"), F.map_from_arrays(
-            F.array(*map(F.lit, schema.names)), F.array(*(F.col(f"fields.{c}") for c in schema.names))).alias("fields"))
-        entry = store.write(bad)
+        texts_by_name = F.map_from_arrays(F.array(*map(F.lit, schema.names)), F.array(*(F.col(f"fields.{c}") for c in schema.names)))
+        # The files are parsed once, and their records are parted while they are written.
+        parted = store.write(checked.select("typed.*", F.when(~good, texts_by_name).alias("_texts"), good.alias("_fits")), partition_by=["_fits"])
+        folder = parted["parts"][WHOLE]
+        fitting = [part for part in store.files.names(f"{store.root}/{folder}") if part == "_fits=true"]
+        tables[name] = {**parted, "schema": checked.select("typed.*").schema.json(), "parts": {part: f"{folder}/{part}" for part in fitting}}
+        misfits = spark.read.schema("_texts map<string, string>, _fits boolean").parquet(f"{store.root}/{folder}").where("NOT _fits")
+        entry = store.write(misfits.select(F.lit(name).alias("table_name"), F.col("_texts").alias("fields")))
         rejects[name] = entry["parts"][WHOLE]
     store.commit({**tables, REJECTED: {**entry, "parts": rejects}})
 

@@ -67,9 +67,13 @@ def _replace_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
                        if isinstance(f.dataType, StringType) else df[f.name] for f in df.schema))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write CSV with ``LOSSLESS_CSV``; empty text is written as a quoted empty field."""
-    write(_replace_texts(df, r"\A(\\+N)\z", r"\\$1"), path, "csv", mode, {**LOSSLESS_CSV, "emptyValue": '""'})
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", max_records: int = 0) -> None:
+    """Write CSV with ``LOSSLESS_CSV``; empty text is written as a quoted empty field.
+
+    One task reads a whole file, as records may span lines; ``max_records`` a file (0: any number) lets many tasks share the reading.
+    """
+    write(_replace_texts(df, r"\A(\\+N)\z", r"\\$1"), path, "csv", mode,
+          {**LOSSLESS_CSV, "emptyValue": '""', "maxRecordsPerFile": str(max_records)})
 
 
 def csv_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

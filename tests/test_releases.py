@@ -54,3 +54,21 @@ def test_records_that_do_not_fit_are_kept_apart(spark, tmp_path):
     assert [tuple(r) for r in got] == [("notes", 2, 3, 3)]
     assert {r.fields["id"] for r in store.read(REJECTED).collect()} == {"x", "3", "5"}
     assert store.read("notes").where("id = 1").first()["note"] == 'two\n"lines"'
+
+
+def test_landed_csv_files_are_parsed_once(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([("1", "a"), ("x", "b"), (None, "c")], "n string, t string")
+    files.write_csv(rows, str(tmp_path / "landed"), max_records=1)
+    parsed, write = [], TableStore.write
+
+    def noted(store, rows, *args, **how):
+        parsed.extend(name for name in rows.inputFiles() if name.endswith(".csv"))
+        return write(store, rows, *args, **how)
+
+    monkeypatch.setattr(TableStore, "write", noted)
+    store = TableStore(spark, str(tmp_path / "typed"))
+    declared = spark.createDataFrame([], "n long, t string").schema
+    got = load_csv_tables(store, {"notes": str(tmp_path / "landed")}, {"notes": declared}).collect()
+    assert [tuple(row) for row in got] == [("notes", 2, 1, 1)]
+    assert len(parsed) == len(set(parsed)) > 1
+    assert [row.fields for row in store.read(REJECTED).collect()] == [{"n": "x", "t": "b"}]
