@@ -182,3 +182,19 @@ def test_overwrite_leaves_one_copy(spark, odd, tmp_path):
     files.write(df, path, "parquet")
     files.write(df, path, "parquet")
     assert spark.read.parquet(path).count() == df.count()
+
+
+def test_order_lines_are_shuffled_once_for_merging_and_writing(spark, odd, tmp_path, monkeypatch, capsys):
+    from pyspark.sql import DataFrameWriter
+    from salesflow.plans import increments
+    from salesflow.sources.tables import read_table
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **how):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        return parquet(writer, path, *args, **how)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    increments.load_increment(TableStore(spark, str(tmp_path)), read_table(spark, odd, "purchases"))
+    assert plans[0].count("Exchange ") == 1
