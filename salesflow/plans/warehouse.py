@@ -105,14 +105,17 @@ ORDER_RULES = ("customer_not_null", "customer_known", "product_known", "quantity
                "total_present", "order_id_unique")
 
 
-def checked_orders(spark: SparkSession, base: str) -> DataFrame:
+def checked_orders(spark: SparkSession, base: str, rows_per_task: int = 500_000) -> DataFrame:
     """Order lines with the list of rules each fails."""
     p = read_table(spark, base, "purchases")
     buyer_ids = read_table(spark, base, "buyers").select("customer_id")
     unknown = (p.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
                .join(buyer_ids, "customer_id", "left_anti").withColumn("_unknown_customer", F.lit(True)))
     known_products = read_table(spark, base, "products").select("product_id", F.lit(True).alias("_known_product"))
-    x = (skew_join(p.withColumn("_copies", F.count("*").over(Window.partitionBy("order_id"))), unknown, "customer_id", "left")
+    # A task sorts its lines to count copies and again to write them, so their number is bounded whatever the table's size.
+    tasks = max(spark.sparkContext.defaultParallelism, -(-p.count() // rows_per_task))
+    x = (skew_join(p, unknown, "customer_id", "left").repartition(tasks, "order_id")
+         .withColumn("_copies", F.count("*").over(Window.partitionBy("order_id")))
          .join(known_products, "product_id", "left"))
     rules = {
         "customer_not_null": F.col("customer_id").isNotNull(),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesflow.plans import customers as c
 from salesflow.plans import warehouse as w
@@ -55,3 +56,10 @@ def test_normalized_tables_join_back_to_every_buyer(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, buyers.collect()))
     back = store.read("product_category").join(store.read("category_name"), "category_name_id").select("product_id", "category")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, products.collect()))
+
+
+def test_more_order_lines_are_checked_by_more_tasks(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/purchases.parquet").count()
+    checked = w.checked_orders(spark, sf001, rows_per_task=rows // 40)
+    sizes = [row["count"] for row in checked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows and max(sizes) < rows // 20
