@@ -198,3 +198,22 @@ def test_order_lines_are_shuffled_once_for_merging_and_writing(spark, odd, tmp_p
     monkeypatch.setattr(DataFrameWriter, "parquet", noted)
     increments.load_increment(TableStore(spark, str(tmp_path)), read_table(spark, odd, "purchases"))
     assert plans[0].count("Exchange ") == 1
+
+
+def test_each_task_merges_a_bounded_number_of_order_lines(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+    from salesflow.plans import increments
+    monkeypatch.setattr(increments, "ROWS_PER_TASK", 500)
+    # Made-up order lines: far apart ids, and a second version of each order that lands later.
+    lines = spark.range(5000).select(
+        (F.col("id") * 1_000_003).alias("order_id"), F.lit(7).cast("bigint").alias("customer_id"), F.lit(3).cast("bigint").alias("product_id"),
+        F.lit(1).cast("bigint").alias("quantity"), F.lit("2024-03-4").alias("order_date"), F.lit(10.0).alias("total_amount"),
+        F.lit("2024-03-05 10:00:00").cast("timestamp").alias("ingested_at"))
+    corrected = lines.withColumn("total_amount", F.lit(20.0)).withColumn("ingested_at", F.col("ingested_at") + F.expr("INTERVAL 1 DAY"))
+    store = TableStore(spark, str(tmp_path / "orders"))
+    for batch in (lines, corrected):
+        increments.load_increment(store, batch)
+    orders = store.read("orders")
+    per_task = [r["count"] for r in orders.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 5000 and max(per_task) <= 500
+    assert [(r.orders, str(r.revenue)) for r in store.read("daily_revenue").collect()] == [(5000, "100000.00")]
