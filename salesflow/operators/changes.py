customer_history_star: shuffle history, orders and report fewer times

Symptom: customer_history_star shuffles about nine times what it reads.
Evidence: Over 0.082 GB it wrote 748 MB of shuffle data and read 1,041 MB. Customer histories were cut into chunks and joined again although no customer was large, the current order lines were worked out three times, and the report summed lines by version, product and month first, which left 3.2 of 3.5 million rows.
Fix: Histories without huge customers use one window per customer. Current lines are written once, with only the month and the amount in cents, and the as-of step no longer carries their id and time twice. The report joins lines to versions directly.
Effect: at 1 GB of input CPU 1459 -> 1396 s, shuffle 7.89 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 3.81 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 537 -> 353 MB; at 6 GB of input CPU 6324 -> 5689 s, shuffle 49.01 -> 30.16 GB, spill 4.18 -> 0.00 GB, read 13.84 -> 23.87 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 1107 -> 604 MB; with hot keys, at 1 GB of input CPU 1401 -> 1127 s, shuffle 7.48 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 3.95 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 537 -> 370 MB.

@@ -119,13 +119,12 @@ def scd_type2(snapshot: DataFrame, changes: DataFrame, snapshot_from: str, attrs
     start = _dt.datetime.fromisoformat(snapshot_from).replace(tzinfo=_dt.timezone.utc)
     hist = _history(snapshot, changes, attrs, F.timestamp_micros(F.lit(int(start.timestamp() * 1_000_000))),
                     keep_deletes=False)
-    chunk = _chunk(hot, width)
+    chunk = _chunk(hot, width) if hot else None
     with_prev = neighbours(hist, KEY, ["_src", "seq"], ["_src", *attrs], chunk=chunk, want_next=False)
     same = F.lit(True)
     for a in attrs:
         same = same & F.col(a).eqNullSafe(F.col("prev_" + a))
     opens = with_prev.where(F.col("prev__src").isNull() | ~same).select(KEY, "_src", "seq", "changed_at", *attrs)
-    chunk = _chunk(hot, width)
     versions = neighbours(opens, KEY, ["_src", "seq"], ["changed_at"], chunk=chunk, want_prev=False)
     return versions.select(KEY, F.col("changed_at").alias("valid_from"), F.col("next_changed_at").alias("valid_to"),
                            *attrs, F.col("next_changed_at").isNull().alias("is_current"),

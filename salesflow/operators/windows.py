@@ -53,34 +53,41 @@ def running_sum(df: DataFrame, key: str, order: Sequence[str | Column], value: s
 
 
 def neighbours(df: DataFrame, key: str, order: Sequence[str | Column], values: Sequence[str],
-               chunk: Column, prev_prefix: str = "prev_", next_prefix: str = "next_",
+               chunk: Column | None, prev_prefix: str = "prev_", next_prefix: str = "next_",
                want_prev: bool = True, want_next: bool = True) -> DataFrame:
     """Append the previous and next row's ``values`` per key in ``order``.
 
     The first row of a key has null previous values and the last row null next
-    values.  ``order`` must be a total order within each key.
+    values.  ``order`` must be a total order within each key; rows without a
+    key are left out.  When no key is huge, ``chunk`` may be None: each key is
+    then one window and there is nothing to stitch, so rows are shuffled once.
     """
     oc = _order_cols(order)
     sort_key = F.struct(*oc)
     payload = F.struct(*[F.col(v) for v in values])
-    d = df.withColumn(_CHUNK, chunk).withColumn("_payload", payload).withColumn("_sort", sort_key)
-    w = Window.partitionBy(key, _CHUNK).orderBy(*oc)
+    d = df.where(F.col(key).isNotNull()).withColumn("_payload", payload)
+    if chunk is not None:
+        d = d.withColumn(_CHUNK, chunk).withColumn("_sort", sort_key)
+    w = Window.partitionBy(key, *([] if chunk is None else [_CHUNK])).orderBy(*oc)
     if want_prev:
         d = d.withColumn("_prev", F.lag("_payload").over(w))
     if want_next:
         d = d.withColumn("_next", F.lead("_payload").over(w))
-    ends = d.groupBy(key, _CHUNK).agg(F.min_by("_payload", "_sort").alias("_first"),
-                                      F.max_by("_payload", "_sort").alias("_last"))
-    wc = Window.partitionBy(key).orderBy(_CHUNK)
-    ends = ends.select(key, _CHUNK, F.lag("_last").over(wc).alias("_chunk_prev"),
-                       F.lead("_first").over(wc).alias("_chunk_next"))
-    d = d.join(ends, [key, _CHUNK])
+    if chunk is not None:
+        ends = d.groupBy(key, _CHUNK).agg(F.min_by("_payload", "_sort").alias("_first"),
+                                          F.max_by("_payload", "_sort").alias("_last"))
+        wc = Window.partitionBy(key).orderBy(_CHUNK)
+        ends = ends.select(key, _CHUNK, F.lag("_last").over(wc).alias("_chunk_prev"),
+                           F.lead("_first").over(wc).alias("_chunk_next"))
+        d = d.join(ends, [key, _CHUNK])
+        if want_prev:
+            d = d.withColumn("_prev", F.coalesce("_prev", "_chunk_prev"))
+        if want_next:
+            d = d.withColumn("_next", F.coalesce("_next", "_chunk_next"))
     out_cols = []
     if want_prev:
-        d = d.withColumn("_prev", F.coalesce("_prev", "_chunk_prev"))
         out_cols += [F.col("_prev")[v].alias(prev_prefix + v) for v in values]
     if want_next:
-        d = d.withColumn("_next", F.coalesce("_next", "_chunk_next"))
         out_cols += [F.col("_next")[v].alias(next_prefix + v) for v in values]
     return d.select(*df.columns, *out_cols)
 

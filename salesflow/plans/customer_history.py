@@ -36,19 +36,21 @@ def customer_history_star(spark: SparkSession, base: str, warehouse: str | None
     dimension = store.write(versions.join(keys, ["customer_id", "seq"]))
     keyed = spark.read.parquet(f"{home}/{dimension['parts']['all']}")
 
-    lines = current_lines(spark, base, "order_id", "customer_id", "ingested_at", "product_id", "order_date", "total_amount")
+    lines = current_lines(spark, base, "order_id", "customer_id", "ingested_at", "product_id", "order_date", "total_amount").select(
+        "order_id", "customer_id", "ingested_at", "product_id", month_start(parse_ymd("order_date")).alias("month"),
+        cents("total_amount").alias("amount"))
+    lines.write.parquet(f"{folder}/lines")  # read three times below
+    lines = spark.read.parquet(f"{folder}/lines")
     hot = hot_keys(read_table(spark, base, "purchases").select("customer_id"), "customer_id")
     known = with_version_as_of(lines.where(F.col("customer_id").isNotNull()), keyed, ["version_sk"], hot)
     fact = known.unionByName(lines.where(F.col("customer_id").isNull()), allowMissingColumns=True).select(
-        "order_id", F.coalesce("_asof.version_sk", F.lit(UNKNOWN_VERSION)).alias("version_sk"), "product_id",
-        month_start(parse_ymd("order_date")).alias("month"), cents("total_amount").alias("amount"))
+        "order_id", F.coalesce("_asof.version_sk", F.lit(UNKNOWN_VERSION)).alias("version_sk"), "product_id", "month", "amount")
     store.commit({"customer_versions": dimension, "orders": store.write(fact)})
 
-    reduced = store.read("orders").groupBy("version_sk", "product_id", "month").agg(
-        F.sum("amount").alias("amount"), F.count("*").alias("orders"))
     products = read_table(spark, base, "products").select("product_id", "category")
-    return (skew_join(reduced, keyed.select("version_sk", "city"), "version_sk", "left").join(products, "product_id", "left")
-            .groupBy("city", "category", "month").agg(money_sum("amount").alias("revenue"), F.sum("orders").alias("orders")))
+    # Few orders share a version, product and month, so summing by these first would only add a shuffle.
+    return (skew_join(store.read("orders"), keyed.select("version_sk", "city"), "version_sk", "left").join(products, "product_id", "left")
+            .groupBy("city", "category", "month").agg(money_sum("amount").alias("revenue"), F.count("*").alias("orders")))
 
 
 CUSTOMER_HISTORY_STAR_SQL = f"""

@@ -201,11 +201,11 @@ def with_version_as_of(lines: DataFrame, versions: DataFrame, values: list[str],
     Versions and order lines are put on one timeline per customer and the latest version is carried forward onto each line (an
     as-of join without forming line-version pairs).  ``hot`` customers are cut into time chunks.  Every line has a customer.
     """
-    timeline = lines.withColumn("_t", F.col("ingested_at")).withColumn("_src", F.lit(1)).withColumn("_n", F.col("order_id")).unionByName(
-        versions.select("customer_id", F.col("valid_from").alias("_t"), F.lit(0).alias("_src"), F.col("seq").alias("_n"),
+    timeline = lines.withColumn("_src", F.lit(1)).unionByName(
+        versions.select("customer_id", F.col("valid_from").alias("ingested_at"), F.lit(0).alias("_src"), F.col("seq").alias("order_id"),
                         F.struct(*values).alias("_version")), allowMissingColumns=True)
-    chunk = hot_only_chunk(hot, "customer_id", time_chunk("_t", chunk_unit), dt.datetime(1970, 1, 1))
-    filled = forward_fill(timeline, "customer_id", ["_t", "_src", "_n"], "_version", "_asof", chunk=chunk)
+    chunk = hot_only_chunk(hot, "customer_id", time_chunk("ingested_at", chunk_unit), dt.datetime(1970, 1, 1))
+    filled = forward_fill(timeline, "customer_id", ["ingested_at", "_src", "order_id"], "_version", "_asof", chunk=chunk)
     return filled.where(F.col("_src") == 1).select(*lines.columns, "_asof")
 
 

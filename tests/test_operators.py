@@ -222,3 +222,24 @@ def test_rank_within_split_groups_equals_window(spark):
                                                             dense_name="d", share=0.2, pieces=5)
                       .select("g", "v", "r", "d").collect())
         assert got == want
+
+
+def test_customer_history_without_huge_customers_joins_nothing(spark):
+    from salesflow.operators import changes
+    # Made-up customers; every third one moves, and one change has no customer.
+    snap = spark.range(300).selectExpr("id AS customer_id", "'Ann' AS customer_name", "'a@b.c' AS email", "'Rome' AS city", "'IT' AS country")
+    feed = spark.range(300).selectExpr("IF(id = 7, NULL, id) AS customer_id", "id AS seq", "'U' AS op", "TIMESTAMP'2024-05-01' AS changed_at",
+                                       "'Ann' AS customer_name", "'a@b.c' AS email", "IF(id % 3 = 0, 'Oslo', 'Rome') AS city", "'IT' AS country")
+    versions = changes.scd_type2(snap, feed, "2024-01-01 00:00:00")
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Join" not in plan
+    rows = versions.collect()
+    assert len(rows) == 400 and sum(r.is_current for r in rows) == 300
+    assert {r.customer_id % 3 for r in rows if r.city == "Oslo"} == {0}
+
+
+def test_neighbours_are_the_same_with_and_without_chunks(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 2, None), ("a", 5, "y"), ("b", 3, "z"), (None, 1, "n"), (None, 2, "m")], "k string, t int, v string")
+    whole = windows.neighbours(df, "k", ["t"], ["v"], None).collect()
+    assert sorted(map(str, whole)) == sorted(map(str, windows.neighbours(df, "k", ["t"], ["v"], windows.number_chunk("t", 2)).collect()))
+    assert [(r.prev_v, r.next_v) for r in sorted(whole, key=lambda r: (r.k, r.t))] == [(None, None), ("x", "y"), (None, None), (None, None)]
