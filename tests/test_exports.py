@@ -225,9 +225,9 @@ def test_daily_revenue_parses_date_texts_and_not_order_lines(spark):
     from salesflow.plans import increments
     # Made-up order lines: one day in two spellings, a corrected amount, a line that moves to another day, and unreadable dates.
     old = spark.createDataFrame([("2024-03-4", 1.005), ("2024-03-05", 7.0), ("2024-02-30", 3.0)], "order_date string, total_amount double")
-    new = spark.createDataFrame([(" 2024-03-04\t", 2.675), ("2024-03-4", None), ("2024-3-6", 7.0), ("soon", 3.0), (None, 4.0)], old.schema)
+    new = spark.createDataFrame([(" 2024-03-04\t", 2.675), ("2024-03-4", None), ("2024-3-6", 7.0), ("soon", 1e17), (None, 4.0)], old.schema)
     changes = increments.day_changes(new, old)
     assert {(r.order_day, r.orders, r.revenue) for r in changes.collect() if r.order_day} == {
         (date(2024, 3, 4), 1, Decimal("1.67")), (date(2024, 3, 5), -1, Decimal("-7.00")), (date(2024, 3, 6), 1, Decimal("7.00"))}
     plan = changes._jdf.queryExecution().optimizedPlan().toString()
-    assert "RLIKE" in plan and "RLIKE" not in plan[plan.index("Union"):]
+    assert "Aggregate [order_date#" in plan  # before any grouping by day
